@@ -431,7 +431,7 @@ def write_fact_pitch(spark: SparkSession, base_dir: str, table_dir: str) -> str:
 # Checks over pitches
 # ---------------------------------------------------------------------------
 
-def pitch_count_anomaly(spark: SparkSession, base_dir: str, lo: int = 100, hi: int = 400) -> DataFrame:
+def pitch_count_anomaly(spark: SparkSession, base_dir: str, lo: int = 150, hi: int = 320) -> DataFrame:
     """Games whose latest-version pitch count is below ``lo`` or above ``hi`` (0 when none)."""
     counts = (latest_per_key(read_table(spark, base_dir, "pitch_log").select(
         "pitch_id", "game_id", "ingest_ts"), ["pitch_id"], [F.col("ingest_ts").desc()])
@@ -447,7 +447,7 @@ PITCH_COUNT_ANOMALY_SQL = _WITH_SILVER + """
 SELECT g.game_id, g.official_date, count(s.pitch_id) AS pitches
 FROM games g LEFT JOIN silver s ON s.game_id = g.game_id
 GROUP BY g.game_id, g.official_date
-HAVING count(s.pitch_id) < 100 OR count(s.pitch_id) > 400
+HAVING count(s.pitch_id) < 150 OR count(s.pitch_id) > 320
 """
 
 
