@@ -46,6 +46,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
@@ -81,6 +86,24 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def landed_stream(spark: SparkSession, base_dir: str, name: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of one landed table, once per file, with its declared schema.
+
+    A table stored as a folder is streamed as that folder; a table stored as
+    one file is picked out of the landing folder by a file-name glob, so new
+    files of other tables never enter this stream.
+    """
+    path = table_path(base_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.format("parquet").schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(base_dir.rstrip("/"))
+
+
 # --------------------------------------------------------------------------
 # Work folders
 # --------------------------------------------------------------------------
