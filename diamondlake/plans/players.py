@@ -23,19 +23,22 @@ def player_name_canonical(spark: SparkSession, base_dir: str) -> DataFrame:
                     match_key("full_name").alias("match_key"))
 
 
-PLAYER_NAME_CANONICAL_SQL = r"""
-WITH a AS (SELECT player_id, full_name,
-                  regexp_replace(regexp_replace(trim(full_name), '\s+(jr\.?|sr\.?|ii|iii|iv|v)$', '', 'i'),
-                                 '\s+', ' ', 'g') AS t
-           FROM players),
-b AS (SELECT player_id, full_name,
-             CASE WHEN strpos(t, ',') > 0
-                  THEN trim(substr(t, strpos(t, ',') + 1)) || ' ' || trim(split_part(t, ',', 1))
-                  ELSE t END AS canonical_name
-      FROM a)
-SELECT player_id, full_name, canonical_name,
-       replace(strip_accents(lower(canonical_name)), '.', '') AS match_key
-FROM b
+def canonical_name_sql(col: str) -> str:
+    """The canonical-name rule as a SQL expression over ``col`` (DuckDB dialect)."""
+    t = (f"regexp_replace(regexp_replace(trim({col}), '\\s+(jr\\.?|sr\\.?|ii|iii|iv|v)$', '', 'i'), "
+         f"'\\s+', ' ', 'g')")
+    return (f"(CASE WHEN strpos({t}, ',') > 0 THEN trim(substr({t}, strpos({t}, ',') + 1)) || ' ' || "
+            f"trim(split_part({t}, ',', 1)) ELSE {t} END)")
+
+
+def match_key_sql(col: str) -> str:
+    return f"replace(strip_accents(lower({canonical_name_sql(col)})), '.', '')"
+
+
+PLAYER_NAME_CANONICAL_SQL = f"""
+SELECT player_id, full_name, {canonical_name_sql('full_name')} AS canonical_name,
+       {match_key_sql('full_name')} AS match_key
+FROM players
 """
 
 
