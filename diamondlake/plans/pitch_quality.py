@@ -318,3 +318,23 @@ SELECT d.game_date, d.pitcher_hand, d.n,
 FROM days d LEFT JOIN js ON js.game_date = d.game_date AND js.pitcher_hand = d.pitcher_hand
 LEFT JOIN ks ON ks.game_date = d.game_date AND ks.pitcher_hand = d.pitcher_hand
 """
+
+
+def write_pitch_event_log(spark: SparkSession, base_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> str:
+    """Run the pitch rules as one pipeline update per ingest day and write the JSON event log."""
+    from diamondlake.operators.event_log import quality_events
+    from diamondlake.sources.tables import work_dir
+    events = quality_events(annotated_pitches(spark, base_dir, run_date), pitch_rules(run_date),
+                            "pitch_log", F.to_date("ingest_ts"))
+    path = work_dir(spark, base_dir, "event_log", "pitch_log")
+    events.write.mode("overwrite").json(path)
+    return path
+
+
+def expectation_log_parse(spark: SparkSession, base_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Write the pitch pipeline's event log, then parse it into pass and fail counts per expectation."""
+    from diamondlake.operators.event_log import expectation_counts
+    path = write_pitch_event_log(spark, base_dir, run_date)
+    log = spark.read.schema("id string, timestamp timestamp, event_type string, dataset string, "
+                            "update_id string, details string").json(path)
+    return expectation_counts(log)
