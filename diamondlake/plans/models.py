@@ -10,13 +10,14 @@
   pitch replaces its score and a replayed micro-batch changes nothing.
 * ``home_win_model``: home-win classifiers on pre-game form, trained on the
   earlier seasons and scored on the held-out season; a logistic model and a
-  boosted-tree model compete, the better one by test log-loss is champion,
+  random forest compete, the better one by test log-loss is champion,
   and both are kept with their metrics.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,19 +71,23 @@ def strike_split(df: DataFrame) -> DataFrame:
 
 def train_strike_model(spark: SparkSession, base_dir: str) -> dict:
     """Fit, evaluate on the held-out pitches, record metrics and calibration, save a new version."""
-    rows = strike_split(strike_features(strike_eligible(pitches.pitch_silver(spark, base_dir))))
+    # Training reads the rows once per pipeline stage; keep them (spilling if need be)
+    # until the metrics are written, instead of rebuilding the silver table each time.
+    rows = strike_split(strike_features(strike_eligible(pitches.pitch_silver(spark, base_dir)))) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
-    estimator = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=4, maxIter=30, seed=11)
+    estimator = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, seed=11)
     model = L.fit(train, L.feature_stages(STRIKE_NUMERIC, STRIKE_CATEGORICAL), estimator)
     root = _models_root(spark, base_dir, "strike_probability")
-    version = L.save_model(spark, model, root, "gbt on zone-relative location, speed, type, hand")
+    version = L.save_model(spark, model, root, "random forest on zone-relative location, speed, type, hand")
     scored = L.positive_probability(model, test, "strike_prob")
     base_rate = train.agg(F.avg("label")).first()[0]
     metrics = L.binary_metrics(scored, "label", "strike_prob", base_rate)
     append_table(L.metrics_frame(spark, metrics, model="strike_probability", model_version=version), f"{root}/metrics")
     append_table(L.calibration_bins(scored, "label", "strike_prob")
                  .withColumn("model_version", F.lit(version)), f"{root}/calibration")
+    rows.unpersist()
     return {"model": model, "version": version, "metrics": metrics, "test": test}
 
 
@@ -153,21 +158,23 @@ def home_win_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def home_win_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the held-out season with the champion home-win model; keep champion and challenger."""
-    rows = home_win_rows(spark, base_dir).cache()
+    rows = home_win_rows(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter((F.col("split") == "train") & F.col("label").isNotNull())
     test = rows.filter(F.col("split") == "test")
     base_rate = train.agg(F.avg("label")).first()[0]
     root = _models_root(spark, base_dir, "home_win")
     candidates = {
         "logistic": LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01),
-        "boosted_trees": GBTClassifier(featuresCol="features", labelCol="label", maxDepth=3, maxIter=40,
-                                       stepSize=0.05, seed=5),
+        "random_forest": RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60,
+                                                maxDepth=4, seed=5),
     }
     classes = train.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("k")).first()
     if classes["n"] < MIN_TRAIN_ROWS or classes["k"] < 2:
         # Too little history to fit anything: predict the training home-win rate.
         rate = base_rate if base_rate is not None else 0.5
-        return _score_constant(spark, root, test, rate, base_rate)
+        result = _score_constant(spark, root, test, rate, base_rate)
+        rows.unpersist()
+        return result
     results = []
     for family, estimator in candidates.items():
         model = L.fit(train, L.feature_stages(HOME_NUMERIC), estimator)

@@ -84,24 +84,31 @@ def term_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:
 
 def search_documents(documents: DataFrame, query: str, k: int = DEFAULT_N,
                      chunk_size: int = DOC_CHUNK_SIZE) -> DataFrame:
-    """Top ``k`` documents by their best chunk's cosine to ``query`` over term counts."""
+    """Top ``k`` documents by their best chunk's cosine to ``query`` over term counts.
+
+    One scan: tokens of every chunk are counted per (doc, chunk, term) with a
+    map-side partial count, then one aggregation per chunk yields both the
+    chunk's length and its dot product with the query (query weights come
+    from a literal map, bounded by the query text).  Full text is fetched
+    only for the k winners.
+    """
     spark = documents.sparkSession
-    chunks = chunk_text(documents.select("doc_id", "text"), "doc_id", "text", chunk_size)
-    terms = term_counts(chunks, "chunk_id", "chunk_text")
-    lengths = terms.groupBy("chunk_id").agg(F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("c_norm"))
-    q_terms = term_counts(spark.createDataFrame([(0, query)], "qid int, q string"), "qid", "q") \
-        .select("term", F.col("tf").alias("q_tf"))
-    # The query's terms are bounded by the query text, so they ride along as a broadcast.
-    q_rows = q_terms.collect()
-    q_norm = math.sqrt(sum(r["q_tf"] ** 2 for r in q_rows))
+    q_rows = term_counts(spark.createDataFrame([(0, query)], "qid int, q string"), "qid", "q").collect()
+    q_norm = math.sqrt(sum(r["tf"] ** 2 for r in q_rows))
     if q_norm == 0:
         return spark.createDataFrame([], "rank int, doc_id bigint, score double, best_chunk int, text string")
-    overlap = (terms.join(F.broadcast(q_terms), "term")
-                    .groupBy("chunk_id").agg(F.sum(F.col("tf") * F.col("q_tf")).alias("dot")))
-    scored = (overlap.join(lengths, "chunk_id")
-                     .join(chunks.select("chunk_id", "doc_id", "chunk_index"), "chunk_id")
-                     .select("doc_id", "chunk_index", (F.col("dot") / (F.col("c_norm") * F.lit(q_norm))).alias("score")))
-    per_doc = scored.groupBy("doc_id").agg(
+    q_map = F.create_map(*[x for r in q_rows for x in (F.lit(r["term"]), F.lit(r["tf"]))])
+    chunks = chunk_text(documents.select("doc_id", "text"), "doc_id", "text", chunk_size)
+    counts = (chunks.select("doc_id", "chunk_index", F.explode(_tokens("chunk_text")).alias("term"))
+                    .groupBy("doc_id", "chunk_index", "term").agg(F.count(F.lit(1)).cast("double").alias("tf")))
+    per_chunk = (counts.groupBy("doc_id", "chunk_index")
+                       .agg(F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("c_norm"),
+                            F.sum(F.col("tf") * F.coalesce(F.element_at(q_map, F.col("term")), F.lit(0.0)))
+                             .alias("dot"))
+                       .filter(F.col("dot") > 0)
+                       .select("doc_id", "chunk_index",
+                               (F.col("dot") / (F.col("c_norm") * F.lit(q_norm))).alias("score")))
+    per_doc = per_chunk.groupBy("doc_id").agg(
         F.max("score").alias("score"),
         F.max_by("chunk_index", F.struct(F.col("score"), -F.col("chunk_index"))).cast("int").alias("best_chunk"))
     ranked = rank_by_score(per_doc.orderBy(F.desc("score"), F.asc("doc_id")).limit(k), "doc_id")
