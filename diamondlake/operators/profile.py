@@ -9,10 +9,18 @@ from pyspark.sql import types as T
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 ORDERABLE = NUMERIC + (T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
 
-# Rank error of approximate quantiles: 1 / accuracy of the rows.
-QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of approximate distinct counts.
-DISTINCT_RSD = 0.01
+# Rank error of approximate quantiles: 1 / accuracy of the rows (0.1 %).
+QUANTILE_ACCURACY = 1_000
+# Distinct counts come from HLL sketches with 2^16 buckets (relative standard
+# error about 0.4 %).  Each sketch is one binary aggregation buffer, so
+# profiling many columns keeps the aggregate small and code-generated.
+DISTINCT_LG_K = 16
+
+
+def _distinct_sketch(c, dtype) -> F.Column:
+    """Approximate distinct non-null values of ``c`` (floats: -0.0 counts as 0.0)."""
+    v = c + F.lit(0.0) if isinstance(dtype, (T.FloatType, T.DoubleType)) else c
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(v)), DISTINCT_LG_K))
 
 
 def _text(c, dtype) -> F.Column:
@@ -29,8 +37,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: rows, nulls (and NaN), null %, distinct, min, max, mean and quartiles.
 
     Everything comes from a single aggregate over the table: distinct counts
-    are HyperLogLog estimates (1 % standard error) and quartiles are
-    approximate with rank error below 0.01 %; the other figures are exact.
+    are HyperLogLog estimates (about 0.4 % standard error) and quartiles are
+    approximate with rank error below 0.1 %; the other figures are exact.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     fields = df.schema.fields
@@ -39,7 +47,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
         is_num = isinstance(f.dataType, NUMERIC)
         missing = c.isNull() | F.isnan(c) if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else c.isNull()
         aggs.append(F.count_if(missing).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(c, DISTINCT_RSD).alias(f"d{i}"))
+        aggs.append(_distinct_sketch(c, f.dataType).alias(f"d{i}"))
         if isinstance(f.dataType, ORDERABLE):
             valid = F.when(~F.isnan(c), c) if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else c
             aggs.append(_text(F.min(valid), f.dataType).alias(f"lo{i}"))
