@@ -13,3 +13,13 @@ cluster. Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Pandas UDFs and per-partition helpers are defined in this package.  Pickling
+# the package's functions and classes by value ships them to the Python
+# workers with each task, so executors need pyspark, numpy and pandas but not
+# an installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
