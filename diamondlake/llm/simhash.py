@@ -25,15 +25,16 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from diamondlake.llm.components import components
 from diamondlake.llm.frames import cut, free_name, whole
 
 SHINGLE_WORDS, MOST_BITS, SEED = 4, 4, 42
 BITS, BLOCKS = 64, 3
-#: Fingerprints at a common word that are compared one by one; where there are more, whole balls are used.
-COMPARED = 8
+#: A fingerprint is compared with so many others at a common word, which costs less than emitting its whole ball of
+#: 2,081 words. Where more meet, whole balls are used.
+COMPARED = 512
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -92,23 +93,28 @@ def close_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     part = F.explode(F.array(*[F.struct(F.lit(k).cast("long").alias("keep"), F.lit(w).cast("long").alias("flip"))
                                for k, w in parts])).alias("part")
     at = prints.select("print", part).select(
-        "print", F.col("part.keep").bitwiseAND(F.col("print")).bitwiseXOR(F.col("part.flip")).alias("word"))
-    here = Window.partitionBy("word").orderBy("print")
-    met = cut(at.select("print", *[F.lag("print", n).over(here).alias(f"p{n}") for n in range(1, COMPARED + 1)])
-              .where("p1 IS NOT NULL")
-              .select("print", F.array_compact(F.array(*[f"p{n}" for n in range(1, COMPARED + 1)])).alias("others")))
-    differ = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    compared = (met.select(F.col("print").alias("a"), F.explode("others").alias("b"))
-                .where((F.col("a") != F.col("b")) & (differ <= most_bits)))
-
+        "print", "part.flip", F.col("part.keep").bitwiseAND(F.col("print")).bitwiseXOR(F.col("part.flip")).alias("word"))
+    here = Window.partitionBy("word").orderBy("print", "flip")
+    met = cut(at.select("*", F.lag("print").over(here).alias("before"), F.lead("print").over(here).alias("after"))
+              .where("before IS NOT NULL OR after IS NOT NULL").drop("before", "after"))
+    met = met.withColumn("others", F.collect_list(F.struct("print", "flip")).over(here.rowsBetween(-COMPARED, -1)))
+
+    def close(other) -> Column:
+        # a pair meets at several words; the flipped bits tell at which one it is compared
+        once = (other["flip"] < F.col("flip")) | ((other["flip"] == 0) & (F.col("flip") == 0))
+        return once & (F.bit_count(other["print"].bitwiseXOR(F.col("print"))) <= most_bits) & (other["print"] != F.col("print"))
+
+    compared = met.select(F.col("print").alias("a"), F.explode(F.filter("others", close)).alias("other")).select(
+        "a", F.col("other.print").alias("b"))
     crowded = (met.where(F.size("others") == COMPARED)
-               .select(F.explode(F.array_append("others", F.col("print"))).alias("print")).distinct())
+               .select(F.explode(F.array_append(F.transform("others", lambda o: o["print"]), F.col("print"))).alias("print"))
+               .distinct())
     words = [signed(word) for word in ball(list(range(BITS)), (most_bits + 1) // 2)]
     whole_balls = (crowded.select("print", F.explode(F.lit(words).cast("array<long>")).alias("flip"))
                    .select("print", F.col("print").bitwiseXOR(F.col("flip")).alias("word")))
-    first = F.first("print").over(here)
+    first = F.first("print").over(Window.partitionBy("word").orderBy("print"))
     joined = whole_balls.select(F.col("print").alias("a"), first.alias("b")).where(
-        (F.col("a") != F.col("b")) & (differ <= most_bits))
+        (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits))
     return compared.union(joined).distinct()
 
 
