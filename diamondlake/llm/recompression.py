@@ -87,22 +87,22 @@ def recompress(words: np.ndarray, rounds: int = ROUNDS) -> Symbols:
     return Symbols(names, low, high)
 
 
-def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of all runs of ``size`` words, from running sums of a polynomial."""
+def running_hashes(numbers: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` numbers, from running sums of a polynomial."""
     factor = 0x9E3779B97F4A7C15
     with np.errstate(over="ignore"):
         def powers(base):
-            found = np.full(len(words), base % (1 << 64), np.uint64)
+            found = np.full(len(numbers), base % (1 << 64), np.uint64)
             found[:1] = 1
             return np.cumprod(found)
-        sums = np.r_[np.uint64(0), np.cumsum(words * powers(factor))]
-        n = max(len(words) - size + 1, 0)
+        sums = np.r_[np.uint64(0), np.cumsum(numbers * powers(factor))]
+        n = max(len(numbers) - size + 1, 0)
         return mix((sums[size:] - sums[:n]) * powers(pow(factor, -1, 1 << 64))[:n], np.uint64(size))
 
 
 def suspects(words: np.ndarray, shared: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts of windows whose certain symbols are all shared, their hashes, and the names that bring equal ones together."""
-    symbols, hashes = recompress(words), window_hashes(words, size)
+    symbols, hashes = recompress(words), running_hashes(words, size)
     breaks = np.r_[0, np.cumsum(words == BREAK)]
     starts = np.flatnonzero(breaks[size:] == breaks[:len(hashes)])
     alone = np.r_[0, np.cumsum(~np.isin(symbols.names, shared))]
@@ -122,7 +122,8 @@ def runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, np.r_[at[1:], len(breaks)]
 
 
-def _pieces(batches, size=TOGETHER):
+def pieces(batches, size: int = TOGETHER):
+    """The rows of a task, so many at a time."""
     for batch in batches:
         for at in range(0, batch.num_rows, size):
             yield batch.slice(at, size)
@@ -134,7 +135,7 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     ``docs`` has ``id``, ``mark`` and ``text``.
     """
     def name(batches):
-        for piece in _pieces(batches):
+        for piece in pieces(batches):
             words = word_names(piece.column("text").to_pylist())
             symbols = recompress(words)
             doc = np.cumsum(words == BREAK)[np.minimum(symbols.low + 1, len(words) - 1)]
@@ -151,7 +152,7 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
     def compare(batches):
         """A row for each run of windows with one name; where a smaller id here has the same run, it is ``known``."""
-        for piece in _pieces(batches):
+        for piece in pieces(batches):
             piece = piece.take(pa.array(np.argsort(piece.column("id").to_numpy(), kind="stable")))
             words = word_names(piece.column("text").to_pylist())
             shared = np.unique(piece.column("shared").flatten().to_numpy().view(np.uint64))
@@ -214,7 +215,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     kind = keyed.schema["own"].dataType.simpleString()
 
     def remove(batches):
-        for piece in _pieces(batches):
+        for piece in pieces(batches):
             total, removed, kept = [], [], []
             for text, spans in zip(piece.column("text").to_pylist(), piece.column("spans").to_pylist()):
                 words = text.encode().split()
