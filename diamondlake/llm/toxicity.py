@@ -78,12 +78,8 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> Machine:
     intercept = float(np.log(np.clip(share, 1e-9, 1 - 1e-9) / np.clip(1 - share, 1e-9, 1)))
     if not 0 < share < 1:
         return Machine(intercept, weights, factors)
-    docs = np.bincount(np.concatenate(rows), minlength=BUCKETS)
-    toxic = np.bincount(np.concatenate(rows), np.repeat(labels, list(map(len, rows))), BUCKETS)
-    away = np.abs(toxic - docs * share) / np.sqrt(np.maximum(docs, 1) * share * (1 - share))
-    used = (docs >= LEAST_DOCS) & (away >= LEAST_DEVIATION)
-    rows = [row[used[row]] for row in rows]
-    factors[used] = draw.normal(0, 0.01, (int(used.sum()), FACTORS))
+    used = np.unique(np.concatenate(rows))
+    factors[used] = draw.normal(0, 0.01, (len(used), FACTORS))
     seen, seen_factors = np.full(BUCKETS, 1e-2), np.full((BUCKETS, FACTORS), 1e-2)
     for _ in range(PASSES):
         order = draw.permutation(len(rows))
@@ -115,15 +111,23 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     known = labels.where(F.lit(True) if learn_from is None else learn_from).select(
         F.col(doc_id).alias("i"), F.col(label).cast("double").alias("label")).where("i IS NOT NULL AND label IS NOT NULL")
     known = known.orderBy(F.xxhash64("i"), "i", "label").limit(sample)  # bounds what the driver gets
-    examples = docs.join(F.broadcast(known), docs[doc_id] == known["i"]).select(whole(text).alias("text"), "label")
-
-    def fill(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([buckets(t.as_py()) for t in batch.column("text")], pa.list_(pa.int64())), batch.column("label")],
-                ["filled", "label"])
-
-    found = examples.mapInArrow(fill, "filled array<long>, label double").toPandas()
+    examples = docs.join(F.broadcast(known), docs[doc_id] == known["i"]).select("i", whole(text).alias("text"), "label")
+
+    def filled(used: np.ndarray | None = None) -> DataFrame:
+        def fill(batches):
+            for batch in batches:
+                rows = [buckets(t.as_py()) for t in batch.column("text")]
+                rows = rows if used is None else [row[np.isin(row, used)] for row in rows]
+                yield pa.RecordBatch.from_arrays([batch.column("i"), pa.array(rows, pa.list_(pa.int64())), batch.column("label")],
+                                                 ["i", "filled", "label"])
+        return examples.mapInArrow(fill, f"i {known.schema['i'].dataType.simpleString()}, filled array<long>, label double")
+
+    share = known.agg(F.avg("label")).first()[0] or 0.0
+    away = F.abs(F.col("toxic") - F.col("docs") * share) / F.sqrt(F.col("docs") * max(share * (1 - share), 1e-9))
+    telling = (filled().select(F.explode("filled").alias("bucket"), "label").groupBy("bucket")
+               .agg(F.count(F.lit(1)).alias("docs"), F.sum("label").alias("toxic"))
+               .where((F.col("docs") >= LEAST_DOCS) & (away >= LEAST_DEVIATION)).select("bucket").toPandas())
+    found = filled(telling["bucket"].to_numpy(np.int64)).toPandas().sort_values("i")
     machine = fit([np.asarray(row, np.int64) for row in found["filled"]], found["label"].to_numpy(float))
     shared = docs.sparkSession.sparkContext.broadcast(tuple(machine))  # BUCKETS rows of FACTORS + 1 numbers: 10 MB
 
