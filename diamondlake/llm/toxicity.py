@@ -63,7 +63,8 @@ class Machine(NamedTuple):
         return self.intercept + total(self.weights[filled]) + pairs, summed
 
     def score(self, rows: list[np.ndarray]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.raw(*flat(rows))[0], -30, 30)))
+        learned = self.weights != 0  # the other buckets add nothing
+        return 1 / (1 + np.exp(-np.clip(self.raw(*flat([row[learned[row]] for row in rows]))[0], -30, 30)))
 
 
 def flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +80,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> Machine:
     if not 0 < share < 1:
         return Machine(intercept, weights, factors)
     used = np.unique(np.concatenate(rows))
+    weights[used] = 1e-12
     factors[used] = draw.normal(0, 0.01, (len(used), FACTORS))
     seen, seen_factors = np.full(BUCKETS, 1e-2), np.full((BUCKETS, FACTORS), 1e-2)
     for _ in range(PASSES):
@@ -103,8 +105,9 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> Machine:
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                    label: str = "toxic", learn_from: Column | None = None, sample: int = SAMPLE_DOCS) -> DataFrame:
-    """The documents with ``score``, 0 to 1, in place of any column of that name.
+                    label: str = "toxic", learn_from: Column | None = None, sample: int = SAMPLE_DOCS,
+                    score: str = "score") -> DataFrame:
+    """The documents with a score from 0 to 1, in place of any column of that name.
 
     ``learn_from`` is a condition on the columns of ``labels``; only rows that meet it are learned from.
     """
@@ -132,7 +135,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(tuple(machine))  # BUCKETS rows of FACTORS + 1 numbers: 10 MB
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def scores(texts: pd.Series) -> pd.Series:
         return pd.Series(Machine(*shared.value).score([buckets(t) for t in texts]))
 
-    return docs.withColumn("score", score(whole(text)))
+    return docs.withColumn(score, scores(whole(text)))
