@@ -207,12 +207,12 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
 def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = WINDOW_WORDS) -> DataFrame:
     """One row per document: its id, ``n_words``, ``n_removed`` and ``kept``, the words that stay, joined by spaces."""
-    keyed = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("id"), F.col(doc_id).alias("own"),
+    keyed = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("id"),
                         whole(text).alias("text")).withColumn("mark", F.xxhash64("text"))
-    spans = (repeated_spans(keyed.select("id", "mark", "text"), size)
+    spans = (repeated_spans(keyed, size)
              .groupBy(F.col("id").alias("i"), F.col("mark").alias("m"))
              .agg(F.collect_set(F.struct("first", "last")).alias("spans")))
-    kind = keyed.schema["own"].dataType.simpleString()
+    kind = docs.schema[doc_id].dataType.simpleString()
 
     def remove(batches):
         for piece in pieces(batches):
@@ -230,5 +230,5 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
                  pa.array(kept, pa.binary()).cast(pa.string())], [doc_id, "n_words", "n_removed", "kept"])
 
     return (keyed.join(spans, (F.col("id") == F.col("i")) & (F.col("mark") == F.col("m")), "left")
-            .select("own", "text", "spans")
+            .select(F.nullif("id", F.lit(LAST_ID)).cast(kind).alias("own"), "text", "spans")
             .mapInArrow(remove, f"`{doc_id}` {kind}, n_words long, n_removed long, kept string"))
