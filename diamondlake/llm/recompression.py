@@ -179,9 +179,10 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     met = revealed.mapInArrow(compare, "key long, id long, mark long, first long, count long, windows binary")
 
     def verify(batches):
-        rows = pa.Table.from_batches(list(batches))
-        if not rows.num_rows:
+        filled = [batch for batch in batches if batch.num_rows]
+        if not filled:
             return
+        rows = pa.Table.from_batches(filled)
         column = {name: rows.column(name).to_numpy() for name in ("id", "mark", "first", "count")}
         windows = rows.column("windows").to_pylist()
         known = np.array([not w for w in windows])

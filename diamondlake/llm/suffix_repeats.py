@@ -162,9 +162,10 @@ def repeated_spans(docs: DataFrame, size: int = STRING_BYTES) -> DataFrame:
     met = revealed.mapInArrow(cut_out, "key long, id long, mark long, first long, count long, at long, text binary")
 
     def sort(batches):
-        rows = pa.Table.from_batches(list(batches))
-        if not rows.num_rows:
+        filled = [batch for batch in batches if batch.num_rows]
+        if not filled:
             return
+        rows = pa.Table.from_batches(filled)
         texts, keys = rows.column("text").to_pylist(), rows.column("key").to_pylist()
         first, count, at = (rows.column(c).to_numpy() for c in ("first", "count", "at"))
         # equal blocks are sorted once

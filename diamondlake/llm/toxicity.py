@@ -114,7 +114,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     known = labels.where(F.lit(True) if learn_from is None else learn_from).select(
         F.col(doc_id).alias("i"), F.col(label).cast("double").alias("label")).where("i IS NOT NULL AND label IS NOT NULL")
     known = known.orderBy(F.xxhash64("i"), "i", "label").limit(sample)  # bounds what the driver gets
-    examples = docs.join(F.broadcast(known), docs[doc_id] == known["i"]).select("i", whole(text).alias("text"), "label")
+    examples = (docs.select(F.col(doc_id).alias("of"), whole(text).alias("text"))
+                .join(F.broadcast(known), F.col("of") == F.col("i")).select("i", "text", "label"))
 
     def filled(used: np.ndarray | None = None) -> DataFrame:
         def fill(batches):
