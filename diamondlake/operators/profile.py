@@ -71,7 +71,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     x = one.select(F.col("__rows").alias("rows"), F.explode(rows).alias("p"))
     return x.select(
         "p.column_name", "rows", F.col("p.nulls").alias("nulls"),
-        (F.col("p.nulls") * 100.0 / F.col("rows")).alias("null_pct"),
+        F.try_divide(F.col("p.nulls") * 100.0, F.col("rows")).alias("null_pct"),
         F.col("p.distinct_count").alias("distinct_count"), "p.min_value", "p.max_value", "p.mean",
         F.col("p.q")[0].alias("p25"), F.col("p.q")[1].alias("p50"), F.col("p.q")[2].alias("p75"))
 

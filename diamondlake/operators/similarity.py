@@ -146,8 +146,6 @@ def knn_join(df: DataFrame, k: int, id_col: str = "vec_id", vec_col: str = "embe
                      .select("tbl", "code",
                              F.ceil(F.col("n_query") / F.lit(block)).cast("int").alias("nq"),
                              F.ceil(F.col("n_cand") / F.lit(block)).cast("int").alias("nc")))
-    if tables * (1 << bits) <= 1_000_000:
-        buckets = F.broadcast(buckets)
     # A bucket with nq query blocks and nc candidate blocks becomes nq*nc tasks;
     # each row is copied once per block it meets on the other side.
     queries = (probes.join(buckets, ["tbl", "code"])

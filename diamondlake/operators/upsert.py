@@ -52,17 +52,32 @@ def update_where(df: DataFrame, predicate: Column, sets: dict[str, Column]) -> D
                        for c in df.columns])
 
 
+def merge_set(target: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """MERGE that sets only ``columns`` of matched rows; ``source`` has each key once and adds no rows."""
+    new = source.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_new_{c}") for c in columns])
+    joined = target.join(new, F.col(key) == F.col("_key"), "left")
+    return joined.select(*[F.when(F.col("_key").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+                           if c in columns else c for c in target.columns])
+
+
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """DELETE WHERE predicate; rows where the predicate is null are kept."""
     return df.filter(~F.coalesce(predicate, F.lit(False)))
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, key: str, unique: Sequence[str] = ()) -> DataFrame:
-    """Rows of ``batch`` whose key and unique columns are absent from ``target`` (and first per key)."""
+    """Rows of ``batch`` whose key and unique columns are absent from ``target``.
+
+    Of batch rows that share a key or a unique value, the one with the smallest key enters; nulls share nothing.
+    """
     out = batch.join(target.select(key), key, "left_anti")
     for u in unique:
         out = out.join(target.select(u).filter(F.col(u).isNotNull()), u, "left_anti")
-    return latest_per_key(out, [key], [F.col(key)])
+    out = latest_per_key(out, [key], [F.col(key)])
+    for u in unique:
+        named = latest_per_key(out.filter(F.col(u).isNotNull()), [u], [F.col(key)])
+        out = named.unionByName(out.filter(F.col(u).isNull()))
+    return out
 
 
 def apply_changes(changes: DataFrame, keys: Sequence[str], sequence: str, op_col: str = "op",

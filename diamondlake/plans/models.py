@@ -16,6 +16,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
@@ -124,7 +126,7 @@ def run_strike_scoring(spark: SparkSession, base_dir: str) -> str:
     root = work_dir(spark, base_dir, "strike_scores")
     table = f"{root}/table"
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
+    def on_batch(df: DataFrame, batch_id: str) -> None:
         latest = pitches.silver_from_raw(df)
         scores = score_pitches(model, version, latest)
         upsert_table(spark, table, scores, ["pitch_id"],
@@ -169,8 +171,8 @@ def home_win_model(spark: SparkSession, base_dir: str) -> DataFrame:
                                                 maxDepth=4, seed=5),
     }
     classes = train.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("k")).first()
-    if classes["n"] < MIN_TRAIN_ROWS or classes["k"] < 2:
-        # Too little history to fit anything: predict the training home-win rate.
+    if classes["k"] < 2:
+        # One outcome only: predict the training home-win rate.
         rate = base_rate if base_rate is not None else 0.5
         result = _score_constant(spark, root, test, rate, base_rate)
         rows.unpersist()
@@ -195,14 +197,11 @@ def home_win_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return result
 
 
-MIN_TRAIN_ROWS = 20
-
-
 def _write_scores(spark: SparkSession, root: str, scored: DataFrame, label: str) -> DataFrame:
     """Append scored test games with version, batch id and time; return this batch's rows."""
     out = scored.select("game_id", "home_win_prob", (F.col("home_win_prob") >= 0.5).alias("predicted"),
                         F.lit(label).alias("model_version"))
-    batch = spark.sparkContext.applicationId + "-" + label
+    batch = f"{uuid.uuid4().hex}-{label}"  # a second run in one session is a batch of its own
     append_table(out.withColumn("batch_id", F.lit(batch)).withColumn("scored_at", F.current_timestamp()),
                  f"{root}/scores")
     return (spark.read.parquet(f"{root}/scores").filter(F.col("batch_id") == batch)

@@ -107,7 +107,7 @@ def pitch_dq_history(spark: SparkSession, base_dir: str, run_id: str = "run-0001
     """The rows one run appends to the quality history: overall and per rule."""
     t = Q.rule_totals(annotated_pitches(spark, base_dir, run_date), pitch_rules(run_date))
     return t.select(F.lit(run_id).alias("run_id"), "rule_name", "total", "failing",
-                    ((F.col("total") - F.col("failing")) * 100.0 / F.col("total")).alias("pass_rate"))
+                    F.try_divide((F.col("total") - F.col("failing")) * 100.0, F.col("total")).alias("pass_rate"))
 
 
 def append_dq_history(spark: SparkSession, base_dir: str, history_dir: str, run_id: str,

@@ -273,10 +273,8 @@ def pitch_metric_stack(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("game_id").cast("double").alias("distinct_games"),
         F.avg(F.when(ok_speed, F.col("start_speed"))).alias("avg_speed"),
         F.max(F.when(ok_speed, F.col("start_speed"))).alias("max_speed"),
-        (F.count_if(F.coalesce(F.col("is_strike"), F.lit(False))) * 100.0
-         / F.count(F.lit(1))).alias("strike_pct"),
-        (F.count_if(F.coalesce(zone, F.lit(False))) * 100.0
-         / F.count(zone)).alias("in_zone_pct"))
+        F.try_divide(F.count_if(F.coalesce(F.col("is_strike"), F.lit(False))) * 100.0, F.count(F.lit(1))).alias("strike_pct"),
+        F.try_divide(F.count_if(F.coalesce(zone, F.lit(False))) * 100.0, F.count(zone)).alias("in_zone_pct"))
     names = ["total_pitches", "distinct_pitchers", "distinct_games", "avg_speed", "max_speed",
              "strike_pct", "in_zone_pct"]
     stack = "stack({}, {}) as (metric, value)".format(
@@ -487,3 +485,24 @@ def pitch_sample(spark: SparkSession, base_dir: str, fraction: float = 0.1, seed
     return (raw.filter(u < F.lit(fraction))
             .select("pitch_id", "game_id", "pitcher_id", "pitch_type", "start_speed",
                     "is_strike", "ingest_ts"))
+
+
+CORRELATED = ["start_speed", "spin_rate", "plate_x", "plate_z", "sz_top", "sz_bot", "batting_avg"]
+
+
+def pitch_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of pitch measures, in one pass; null where one of them does not vary."""
+    pairs = [(a, b) for i, a in enumerate(CORRELATED) for b in CORRELATED[i:]]
+    both = [F.col(a).isNotNull() & F.col(b).isNotNull() for a, b in pairs]
+    one = pitch_silver(spark, base_dir).agg(*[F.struct(
+        F.count_if(known).alias("n"), F.corr(a, b).alias("corr"),
+        (F.min(F.when(known, F.col(a))) < F.max(F.when(known, F.col(a)))).alias("a_varies"),
+        (F.min(F.when(known, F.col(b))) < F.max(F.when(known, F.col(b)))).alias("b_varies")).alias(f"p{i}")
+        for i, ((a, b), known) in enumerate(zip(pairs, both))])
+    rows = []
+    for i, (a, b) in enumerate(pairs):
+        value = F.lit(1.0) if a == b else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"p{i}.corr")))
+        value = F.when(F.col(f"p{i}.a_varies") & F.col(f"p{i}.b_varies"), value)
+        rows += [F.struct(F.lit(x).alias("measure_a"), F.lit(y).alias("measure_b"), F.col(f"p{i}.n").alias("n"), value.alias("corr"))
+                 for x, y in {(a, b), (b, a)}]
+    return one.select(F.inline(F.array(*rows)))

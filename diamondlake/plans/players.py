@@ -82,7 +82,7 @@ def payroll_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("players"), F.sum("salary").alias("payroll"),
                  F.percentile("salary", 0.5).alias("median_salary"), F.sum(top).alias("_top"))
             .select("team_id", "players", "payroll", "median_salary",
-                    (F.col("_top") * 100.0 / F.col("payroll")).alias("top_decile_share")))
+                    F.try_divide(F.col("_top") * 100.0, F.col("payroll")).alias("top_decile_share")))
 
 
 PAYROLL_CONCENTRATION_SQL = f"""

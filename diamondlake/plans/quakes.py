@@ -7,6 +7,8 @@ drops those without magnitude or position.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from diamondlake.functions.codes import tier
 from diamondlake.functions.geo import in_polygon
 from diamondlake.operators.dedupe import latest_per_key
 from diamondlake.operators.spatial import near_pairs, nearest_place, place_distances
-from diamondlake.sources.tables import read_table
+from diamondlake.sources.tables import read_table, work_dir
 
 QUAKE_COLUMNS = ["quake_id", "mag", "mag_type", "place", "time_ms", "updated_ms", "lon", "lat", "depth_km",
                  "status", "net", "tsunami", "sig", "felt", "alert"]
@@ -185,3 +187,27 @@ SELECT quake_id_a, quake_id_b, distance_km FROM (
   SELECT q.quake_id AS quake_id_a, v.quake_id AS quake_id_b, {_HAVERSINE_SQL} AS distance_km
   FROM latest q JOIN latest v ON q.quake_id < v.quake_id) WHERE distance_km <= 10.0
 """
+
+
+def map_points(quakes: DataFrame) -> DataFrame:
+    """Quakes as WKT points and GeoJSON features, longitude first."""
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates")).alias("geometry"),
+        F.struct("quake_id", "mag", "place", "depth_km").alias("properties"))
+    return quakes.select("quake_id", F.format_string("POINT (%s %s)", F.col("lon").cast("string"), F.col("lat").cast("string")).alias("wkt"),
+                         F.to_json(feature, {"ignoreNullFields": "false"}).alias("geojson"), "lon", "lat")
+
+
+def quake_map_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest quakes as map-ready points, written as one GeoJSON feature per line and read back as a check."""
+    path = f"{work_dir(spark, base_dir, 'quake_map')}/{uuid.uuid4().hex}"
+    points = map_points(latest_quakes(read_table(spark, base_dir, "quake_events")))
+    points.select("geojson").write.text(path)
+    read = F.from_json("value", "geometry struct<coordinates:array<double>>, properties struct<quake_id:string>")
+    back = spark.read.text(path).select(read.alias("f")).select(
+        F.col("f.properties.quake_id").alias("id"), F.col("f.geometry.coordinates").alias("at"))
+    wrong = points.join(back, F.col("quake_id") == F.col("id"), "left").filter(~F.array("lon", "lat").eqNullSafe(F.col("at"))).count()
+    if wrong:
+        raise ValueError(f"{wrong} quakes have other coordinates in {path} than in the table")
+    return points.select("quake_id", "wkt", "geojson")

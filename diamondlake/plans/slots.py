@@ -79,7 +79,7 @@ def run_bronze_stream(spark: SparkSession, base_dir: str) -> str:
     target = work_dir(spark, base_dir, "slots", "bronze")
     ckpt = work_dir(spark, base_dir, "slots", "_progress", "bronze")
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
+    def on_batch(df: DataFrame, batch_id: str) -> None:
         upsert_table(spark, target, bronze_rows(df), ["event_id"],
                      order=[F.col("file_name").asc(), F.col("line_no").asc()],
                      batch_key=f"bronze-{batch_id}")
@@ -93,7 +93,7 @@ def run_silver_stream(spark: SparkSession, base_dir: str) -> str:
     target = work_dir(spark, base_dir, "slots", "silver")
     ckpt = work_dir(spark, base_dir, "slots", "_progress", "silver")
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
+    def on_batch(df: DataFrame, batch_id: str) -> None:
         upsert_table(spark, target, enrich(bronze_rows(df), keep_provenance=True), ["event_id"],
                      order=[F.col("file_name").asc(), F.col("line_no").asc()],
                      batch_key=f"silver-{batch_id}")

@@ -11,7 +11,6 @@ replace-on-refresh and restart-safe upserts on any Hadoop-compatible store.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,7 +114,8 @@ def work_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     so two landing zones never share bronze tables or stream progress, while
     re-running a job over the same landing zone finds its earlier state.
     """
-    key = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    fs, path = _fs_path(spark, source_dir)
+    key = hashlib.sha1(fs.makeQualified(path).toString().encode("utf-8")).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "diamondlake", key, *parts])
 
 
@@ -172,6 +172,6 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return target
 
 
-def append_table(df: DataFrame, path: str) -> None:
+def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to an append-only table (one folder, Spark commit protocol)."""
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").partitionBy(*partition_by or ()).parquet(path)
