@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from itertools import chain
 
 import ahocorasick
@@ -28,6 +29,8 @@ from diamondlake.llm.frames import whole
 #: How texts are cut before merging, for the rank files this module reads.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: The same for texts of ASCII characters alone, which the standard library cuts faster.
+ASCII_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces whose tokens a worker remembers before it starts afresh.
 REMEMBERED_PIECES = 400_000
@@ -53,7 +56,12 @@ class Codec(dict):
         for token, rank in self.ids.items():
             self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
         self.automaton.make_automaton()
-        self.cut = regex.compile(SPLIT_PATTERN).findall
+        self.beginnings: dict[int, int | None] = {}
+        self.cut_any = regex.compile(SPLIT_PATTERN).findall
+        self.cut_ascii = re.compile(ASCII_PATTERN, re.ASCII).findall
+
+    def cut(self, text: str) -> list[str]:
+        return self.cut_ascii(text) if text.isascii() else self.cut_any(text)
 
     def merged(self, data: bytes) -> list[bytes]:
         """Merge by rank, step by step. For short strings."""
@@ -75,8 +83,10 @@ class Codec(dict):
 
     def shorter(self, token: int) -> int | None:
         """The longest token that the given one begins with, other than itself."""
-        data = self.tokens[token]
-        return next((self.ids[data[:n]] for n in range(len(data) - 1, 0, -1) if data[:n] in self.ids), None)
+        if token not in self.beginnings:
+            data = self.tokens[token]
+            self.beginnings[token] = next((self.ids[data[:n]] for n in range(len(data) - 1, 0, -1) if data[:n] in self.ids), None)
+        return self.beginnings[token]
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         data = piece.encode()
@@ -90,11 +100,11 @@ class Codec(dict):
         return found
 
     def walk(self, piece: str) -> tuple[int, ...]:
-        longest: list = [(0, None)] * len(piece)
-        for end, (size, token) in self.automaton.iter(piece):
-            longest[end - size + 1] = max(longest[end - size + 1], (size, token))
+        longest: list = [None] * len(piece)
+        for end, (size, token) in self.automaton.iter(piece):  # in order of their ends: the last one at a place is the longest
+            longest[end - size + 1] = token
         path: list[int] = []
-        at, token, dead = 0, longest[0][1], set()  # dead: places from which no way leads on
+        at, token, dead = 0, longest[0], set()  # dead: places from which no way leads on
         while at < len(piece):
             while token is not None:
                 end = at + len(self.tokens[token])
@@ -108,7 +118,7 @@ class Codec(dict):
                 continue
             path.append(token)
             at = end
-            token = longest[at][1] if at < len(piece) else None
+            token = longest[at] if at < len(piece) else None
         return tuple(path)
 
     def encode(self, text: str) -> list[int]:
