@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings that every job here assumes: UTC session time, AQE on so shuffle
@@ -34,12 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Tables written by jobs (bronze, silver, stream progress) live below it, so
-    a lost executor or a restarted job finds them again. The setting must be
-    made by whoever owns the cluster (or by a test); nothing here invents one.
+    a lost executor or a restarted job finds them again. On a cluster the
+    setting must be made by whoever owns it. A local session without it gets a
+    temporary folder for as long as it lasts.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and re.match(r"local(\[|$)", spark.sparkContext.master):
+        value = tempfile.mkdtemp(prefix="diamondlake-")
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
