@@ -37,49 +37,63 @@ class _Tables(HTMLParser):
         self.key_attr = key_attr
         self.rows: list[tuple[str, int, dict]] = []
         self.tables: list[dict] = []   # stack of open tables
-        self.cell: dict | None = None
+
+    def end_cell(self):
+        """Close the innermost table's open cell; HTML lets pages leave out ``</td>``."""
+        t = self.tables[-1]
+        cell, t["cell"] = t["cell"], None
+        if cell is not None and cell["key"] and t["row"] is not None:
+            t["row"]["cells"][cell["key"]] = " ".join("".join(cell["text"]).split())
+
+    def end_row(self):
+        """Close the open row, with or without ``</tr>``."""
+        self.end_cell()
+        t = self.tables[-1]
+        r, t["row"] = t["row"], None
+        if r is not None and not r["skip"] and not r["all_th"] and r["cells"]:
+            self.rows.append((t["id"], t["n"], r["cells"]))
+            t["n"] += 1
 
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
         if tag == "table":
             self.tables.append({"id": a.get("id") or f"table_{len(self.rows)}_{len(self.tables)}",
-                                "head": False, "row": None, "n": 0})
+                                "head": False, "row": None, "cell": None, "n": 0})
         elif not self.tables:
             return
         t = self.tables[-1]
-        if tag == "thead":
-            t["head"] = True
-        elif tag in ("tbody", "tfoot"):
-            t["head"] = False
+        if tag in ("thead", "tbody", "tfoot"):
+            self.end_row()
+            t["head"] = tag == "thead"
         elif tag == "tr":
+            self.end_row()
             classes = set((a.get("class") or "").split())
             t["row"] = {"cells": {}, "all_th": True, "skip": t["head"] or bool(classes & HEADER_CLASSES)}
         elif tag in ("td", "th") and t["row"] is not None:
-            key = a.get(self.key_attr)
+            self.end_cell()
             if tag == "td":
                 t["row"]["all_th"] = False
-            self.cell = {"key": key, "text": []}
+            t["cell"] = {"key": a.get(self.key_attr), "text": []}
 
     def handle_endtag(self, tag):
         if not self.tables:
             return
-        t = self.tables[-1]
-        if tag in ("td", "th") and self.cell is not None and t["row"] is not None:
-            if self.cell["key"]:
-                t["row"]["cells"][self.cell["key"]] = " ".join("".join(self.cell["text"]).split())
-            self.cell = None
-        elif tag == "tr" and t["row"] is not None:
-            r = t["row"]
-            if not r["skip"] and not r["all_th"] and r["cells"]:
-                self.rows.append((t["id"], t["n"], r["cells"]))
-                t["n"] += 1
-            t["row"] = None
+        if tag in ("td", "th"):
+            self.end_cell()
+        elif tag in ("tr", "thead", "tbody", "tfoot"):
+            self.end_row()
         elif tag == "table":
+            self.end_row()
             self.tables.pop()
 
     def handle_data(self, data):
-        if self.cell is not None:
-            self.cell["text"].append(data)
+        if self.tables and self.tables[-1]["cell"] is not None:
+            self.tables[-1]["cell"]["text"].append(data)
+
+    def close(self):
+        super().close()
+        while self.tables:
+            self.handle_endtag("table")
 
 
 def parse_tables(html: str | None, key_attr: str = "data-stat") -> list[tuple[str, int, dict]]:

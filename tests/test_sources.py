@@ -37,7 +37,13 @@ def test_html_rows_in_spark(spark):
                                   "page_id long, url string, html string")
     got = sorted((r.page_id, r.table_id, r.row_index, dict(r.cells)) for r in extract_rows(pages).collect())
     assert got == [(1, "advanced", 0, {"per": "21.5"}), (1, "totals", 0, {"player": "A&B Smith", "pts": "12"}),
-                   (1, "totals", 1, {"player": "Lee Park", "pts": ""})]
+                   (1, "totals", 1, {"player": "Lee Park", "pts": ""}), (3, "table_0_0", 0, {"x": "1"})]
+
+
+def test_rows_with_end_tags_left_out():
+    page = ("<table id=t><thead><tr><th data-stat=a>A<tbody><tr><td data-stat=a>1<td data-stat=b>2"
+            "<tr><td data-stat=a>3</td><td data-stat=b><table id=u><tr><td data-stat=c>x</table>4<tr><td data-stat=a>5</table>")
+    assert parse_tables(page) == [("t", 0, {"a": "1", "b": "2"}), ("u", 0, {"c": "x"}), ("t", 1, {"a": "3", "b": "4"}), ("t", 2, {"a": "5"})]
 
 
 def test_html_rows_on_landed_pages(spark, sf_small):
