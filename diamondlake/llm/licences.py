@@ -47,16 +47,16 @@ def _terms(text: str) -> Column:
 
 
 def closest_templates(notices: DataFrame, templates=None, least: float = LEAST_COSINE) -> DataFrame:
-    """For distinct texts (``notice``), the closest ``licence`` and its cosine, ``score``."""
+    """For distinct texts (``notice``, told apart by ``digest``), the closest ``licence`` and its cosine, ``score``."""
     spark = notices.sparkSession
     given = [(name, n, text) for name, texts in (templates or TEMPLATES).items() for n, text in enumerate(texts)]
     known = spark.createDataFrame(given, "licence string, n int, text string")
-    terms = cut(notices.select("notice", F.explode(_terms("notice")).alias("term")).groupBy("notice", "term")
+    terms = cut(notices.select("digest", F.explode(_terms("notice")).alias("term")).groupBy("digest", "term")
                 .agg(F.count(F.lit(1)).alias("times")))
     total = notices.count()
     frequency = terms.groupBy("term").agg(F.count(F.lit(1)).alias("notices"))
     weight = F.col("times") * (1 + F.log((1 + F.lit(total)) / (1 + F.coalesce("notices", F.lit(0)))))
-    ours = terms.join(frequency, "term").select("notice", "term", weight.alias("w"))
+    ours = terms.join(frequency, "term").select("digest", "term", weight.alias("w"))
     theirs = (known.select("licence", "n", F.explode(_terms("text")).alias("term")).groupBy("licence", "n", "term")
               .agg(F.count(F.lit(1)).alias("times")).join(frequency, "term", "left")
               .select("licence", "n", "term", weight.alias("v")))
@@ -64,12 +64,12 @@ def closest_templates(notices: DataFrame, templates=None, least: float = LEAST_C
                              .agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length")),
                              (F.col("licence") == F.col("l")) & (F.col("n") == F.col("m")))
                  .select("licence", "n", "term", (F.col("v") / F.col("length")).alias("v")))
-    lengths = ours.groupBy(F.col("notice").alias("of")).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    dots = ours.join(F.broadcast(theirs), "term").groupBy("notice", "licence", "n").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-    return (dots.join(lengths, F.col("notice") == F.col("of")).withColumn("score", F.col("dot") / F.col("length"))
-            .where(F.col("score") >= least).groupBy("notice")
+    lengths = ours.groupBy(F.col("digest").alias("of")).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    dots = ours.join(F.broadcast(theirs), "term").groupBy("digest", "licence", "n").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
+    return (dots.join(lengths, F.col("digest") == F.col("of")).withColumn("score", F.col("dot") / F.col("length"))
+            .where(F.col("score") >= least).groupBy("digest")
             .agg(F.min(F.struct((-F.col("score")).alias("far"), "licence")).alias("best"))
-            .select("notice", "best.licence", (-F.col("best.far")).alias("score")))
+            .select("digest", "best.licence", (-F.col("best.far")).alias("score")))
 
 
 def file_licences(files: DataFrame, file_id: str = "doc_id", path: str = "path", text: str = "text", templates=None) -> DataFrame:
@@ -78,9 +78,9 @@ def file_licences(files: DataFrame, file_id: str = "doc_id", path: str = "path",
     is_licence = F.coalesce(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE), F.lit(False))
     lines = F.transform(F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit(NOTICE))), F.trim)
     stated = cut(named.select("id", "path", is_licence.alias("is_licence"), F.explode(F.array_distinct(
-        F.when(is_licence, F.array_append(lines, F.col("text"))).otherwise(lines))).alias("notice")))
-    closest = closest_templates(stated.select("notice").distinct(), templates)
-    own = cut(stated.join(closest, "notice").groupBy("id", "path").agg(
+        F.when(is_licence, F.array_append(lines, F.col("text"))).otherwise(lines))).alias("notice")).withColumn("digest", F.unhex(F.md5(F.col("notice").cast("binary")))))
+    closest = closest_templates(stated.groupBy("digest").agg(F.first("notice").alias("notice")), templates)
+    own = cut(stated.drop("notice").join(closest, "digest").groupBy("id", "path").agg(
         F.min(F.struct((-F.col("score")).alias("far"), "licence")).alias("best"), F.first("is_licence").alias("is_licence"))
         .select("id", "path", "best.licence", (-F.col("best.far")).alias("score"), "is_licence"))
 
