@@ -6,13 +6,14 @@ dot product, and ``orderBy(...).limit(n)`` becomes a per-partition top-n
 merged on one task (never a full sort).
 
 The all-vectors k-nearest-neighbour join cannot compare every pair at
-scale, so it buckets vectors with random-hyperplane hashing (several
-independent tables), compares vectors exactly only inside a bucket, and
-keeps the best k per vector over all tables.  Buckets larger than a block
-are cut into blocks and every block pair is compared, so no task ever holds
-more than two blocks, however many rows land in one bucket.  Each query also
-probes the buckets one hash bit away from its own, which keeps recall up as
-buckets narrow with growing data.
+scale, so it divides the vectors into cells around centres and compares each
+vector exactly with those in the cells nearest to it.  How many cells that
+takes depends on the data: few where vectors are clustered, many where they
+lie at random.  It is measured before the join, on a sample of vectors whose
+true neighbours one scan finds, and in the end all cells are visited rather
+than neighbours lost.  Cells larger than a block are cut into blocks and every
+block pair is compared, so no task ever holds more than two blocks, however
+many rows land in one cell.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCORE_SCHEMA = "vec_id long, neighbor_id long, score double"
+#: Share of true neighbours that the k-NN join aims at. The sample that it is measured on leaves an error of about 0.01.
+RECALL, RECALL_SAMPLE = 0.97, 256
+#: Centres are kept on the driver, as are the vectors that they are computed from.
+MOST_CELLS, CENTRE_SAMPLE, CENTRE_ROUNDS, SEED = 4096, 16_384, 5, 7
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -74,24 +79,70 @@ def common_length(df: DataFrame, vec_col: str) -> int | None:
     return int(rows[0]["d"]) if rows else None
 
 
-def _hyperplanes(dim: int, tables: int, bits: int, seed: int) -> np.ndarray:
-    rng = np.random.default_rng(seed)
-    return rng.standard_normal((dim, max(tables * bits, 1)))
+def _unit(vectors) -> np.ndarray:
+    """Vectors as rows of length 1, in double precision."""
+    m = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
+    return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
-def _codes_udf(planes: np.ndarray, tables: int, bits: int):
-    weights = (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(0, dtype=np.int64)
+def _centres(sample: np.ndarray, cells: int) -> np.ndarray:
+    """Centres of at most ``cells`` groups of the sampled unit vectors, by a few rounds of k-means."""
+    centres = np.unique(sample, axis=0)
+    centres = centres[np.random.default_rng(SEED).permutation(len(centres))[:cells]]
+    for _ in range(CENTRE_ROUNDS):
+        home = (sample @ centres.T).argmax(axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, home, sample)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 1e-9, sums / np.maximum(length, 1e-9), centres)
+    return centres
 
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def codes(vectors: pd.Series) -> pd.Series:
-        if bits == 0:
-            return pd.Series([[0] * tables] * len(vectors))
-        m = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
-        signs = (m @ planes) > 0
-        c = signs.reshape(len(m), tables, bits).astype(np.int64) @ weights
-        return pd.Series(list(c))
 
-    return codes
+def _nearest_cells(unit: np.ndarray, centres: np.ndarray, visits: int) -> np.ndarray:
+    """The ``visits`` nearest cells of each vector, nearest first; few rows at a time, as all cells are ranked."""
+    return np.vstack([(-(unit[at:at + 1000] @ centres.T)).argsort(axis=1, kind="stable")[:, :visits].astype(np.int32)
+                      for at in range(0, len(unit), 1000)])
+
+
+def _cells_to_visit(vecs: DataFrame, ids: np.ndarray, q: np.ndarray, centres: np.ndarray, k: int, recall: float) -> int:
+    """How many of its nearest cells a vector must visit to meet the share ``recall`` of its true neighbours.
+
+    One scan finds the true neighbours of the sampled vectors ``q``; each task returns its best ``k`` for each of them.
+    """
+    # place[i, c]: how many cells are nearer to query i than cell c, plus one
+    place = (-(q @ centres.T)).argsort(axis=1, kind="stable").argsort(axis=1, kind="stable") + 1
+
+    def nearest(batches):
+        score, visits = np.empty((len(ids), 0)), np.empty((len(ids), 0), dtype=np.int64)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            m = _unit(pdf["v"])
+            s = q @ m.T
+            s[ids[:, None] == pdf["id"].to_numpy(dtype=np.int64)[None, :]] = -np.inf
+            score = np.hstack([score, s])
+            visits = np.hstack([visits, place[:, _nearest_cells(m, centres, 1)[:, 0]]])
+            best = np.argsort(-score, axis=1, kind="stable")[:, :k]
+            score, visits = np.take_along_axis(score, best, axis=1), np.take_along_axis(visits, best, axis=1)
+        row, col = np.nonzero(np.isfinite(score))
+        yield pd.DataFrame({"query": row, "score": score[row, col], "visits": visits[row, col]})
+
+    w = Window.partitionBy("query").orderBy(F.desc("score"), F.asc("visits"))
+    needed = (vecs.mapInPandas(nearest, "query long, score double, visits long")
+                  .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+                  .groupBy("visits").agg(F.count(F.lit(1)).alias("n")).orderBy("visits").toPandas())
+    if needed.empty:
+        return len(centres)
+    met = needed["n"].cumsum() / needed["n"].sum()
+    return int(needed["visits"][(met >= recall).to_numpy().argmax()])
+
+
+def _cells_udf(centres: np.ndarray, visits: int):
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def cells(vectors: pd.Series) -> pd.Series:
+        return pd.Series(list(_nearest_cells(_unit(vectors), centres, visits)) if len(vectors) else [])
+
+    return cells
 
 
 def _block_top_k(k: int):
@@ -100,8 +151,7 @@ def _block_top_k(k: int):
         c = pdf[pdf["is_cand"]]
         if q.empty or c.empty:
             return pd.DataFrame({"vec_id": [], "neighbor_id": [], "score": []})
-        qv = np.stack(q["u"].map(lambda a: np.asarray(a, dtype=np.float64)).to_numpy())
-        cv = np.stack(c["u"].map(lambda a: np.asarray(a, dtype=np.float64)).to_numpy())
+        qv, cv = _unit(q["v"]), _unit(c["v"])
         qid = q["id"].to_numpy(dtype=np.int64)
         cid = c["id"].to_numpy(dtype=np.int64)
         s = qv @ cv.T
@@ -117,50 +167,52 @@ def _block_top_k(k: int):
 
 
 def knn_join(df: DataFrame, k: int, id_col: str = "vec_id", vec_col: str = "embedding",
-             tables: int = 12, bucket_target: int = 512, block: int = 2048, seed: int = 7,
-             dim: int | None = None) -> DataFrame:
+             bucket_target: int = 2048, block: int = 2048, dim: int | None = None,
+             recall: float = RECALL) -> DataFrame:
     """For every vector its ``k`` most cosine-similar vectors with another id.
 
-    Approximate through hashing; scores are exact cosines.  ``bucket_target``
-    sets how many vectors one hash bucket holds on average (the hash width is
-    chosen from the row count), ``tables`` how many independent hashings are
-    tried, ``block`` the most vectors one comparison task holds per side.
+    Scores are exact cosines; of the true neighbours, the share ``recall`` is
+    found.  ``bucket_target`` sets how many vectors one cell holds on average,
+    ``block`` the most vectors one comparison task holds per side.
     """
     dim = dim or common_length(df, vec_col)
     if dim is None:
         return df.sparkSession.createDataFrame([], "vec_id long, rank int, neighbor_id long, score double")
-    vecs = usable_vectors(df, vec_col, dim).select(
-        F.col(id_col).cast("long").alias("id"),
-        F.transform(vec_col, lambda x: x.cast("double") / F.col("_norm")).alias("u"))
-    n = vecs.count()
-    bits = max(0, math.ceil(math.log2(max(n, 1) / bucket_target)))
-    codes = _codes_udf(_hyperplanes(dim, tables, bits, seed), tables, bits)
-    hashed = vecs.select("id", "u", F.posexplode(codes("u")).alias("tbl", "code"))
-    # Multi-probe: a query also visits every bucket one hash bit away from its own.
-    probes = hashed.select("id", "u", "tbl", F.explode(F.expr(
-        f"transform(sequence(0, {bits}), j -> IF(j = 0, code, code ^ shiftleft(1L, j - 1)))")).alias("code"))
-    # Bucket sizes come from partially aggregated counts, so a crowded bucket
-    # costs one counter, not one task holding the whole bucket.
-    buckets = (hashed.groupBy("tbl", "code").agg(F.count(F.lit(1)).alias("n_cand"))
-                     .join(probes.groupBy("tbl", "code").agg(F.count(F.lit(1)).alias("n_query")), ["tbl", "code"])
-                     .select("tbl", "code",
-                             F.ceil(F.col("n_query") / F.lit(block)).cast("int").alias("nq"),
-                             F.ceil(F.col("n_cand") / F.lit(block)).cast("int").alias("nc")))
-    # A bucket with nq query blocks and nc candidate blocks becomes nq*nc tasks;
+    vecs = (usable_vectors(df, vec_col, dim).filter(F.col("_norm") < float("inf"))
+            .select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("v")))
+    cells = min(math.ceil(vecs.count() / bucket_target), MOST_CELLS)
+    if cells > 1:
+        sample = vecs.orderBy(F.xxhash64("id"), "id").limit(CENTRE_SAMPLE).toArrow().to_pandas()
+        ids, unit = sample["id"].to_numpy(np.int64), _unit(sample["v"])
+        centres = _centres(unit, cells)
+        visits = _cells_to_visit(vecs, ids[:RECALL_SAMPLE], unit[:RECALL_SAMPLE], centres, k, recall)
+        near = vecs.withColumn("cells", _cells_udf(centres, visits)("v"))
+    else:
+        near = vecs.withColumn("cells", F.array(F.lit(0)))
+    homes = near.select("id", "v", F.col("cells")[0].alias("cell"))
+    visitors = near.select("id", "v", F.explode("cells").alias("cell"))
+    # Cell sizes come from partially aggregated counts, so a crowded cell
+    # costs one counter, not one task holding the whole cell.
+    sizes = (homes.groupBy("cell").agg(F.count(F.lit(1)).alias("n_cand"))
+                  .join(visitors.groupBy("cell").agg(F.count(F.lit(1)).alias("n_query")), "cell")
+                  .select("cell",
+                          F.ceil(F.col("n_query") / F.lit(block)).cast("int").alias("nq"),
+                          F.ceil(F.col("n_cand") / F.lit(block)).cast("int").alias("nc")))
+    # A cell with nq query blocks and nc candidate blocks becomes nq*nc tasks;
     # each row is copied once per block it meets on the other side.
-    queries = (probes.join(buckets, ["tbl", "code"])
-                     .select("tbl", "code", "id", "u",
-                             F.pmod(F.xxhash64("id", F.lit(1)), F.col("nq")).cast("int").alias("qb"),
-                             F.explode(F.sequence(F.lit(0), F.col("nc") - 1)).alias("cb"))
-                     .withColumn("is_query", F.lit(True)).withColumn("is_cand", F.lit(False)))
-    cands = (hashed.join(buckets, ["tbl", "code"])
-                   .select("tbl", "code", "id", "u",
-                           F.explode(F.sequence(F.lit(0), F.col("nq") - 1)).alias("qb"),
-                           F.pmod(F.xxhash64("id"), F.col("nc")).cast("int").alias("cb"))
-                   .withColumn("is_query", F.lit(False)).withColumn("is_cand", F.lit(True)))
-    cols = ["tbl", "code", "qb", "cb", "id", "u", "is_query", "is_cand"]
+    queries = (visitors.join(sizes, "cell")
+                       .select("cell", "id", "v",
+                               F.pmod(F.xxhash64("id", F.lit(1)), F.col("nq")).cast("int").alias("qb"),
+                               F.explode(F.sequence(F.lit(0), F.col("nc") - 1)).alias("cb"))
+                       .withColumn("is_query", F.lit(True)).withColumn("is_cand", F.lit(False)))
+    cands = (homes.join(sizes, "cell")
+                  .select("cell", "id", "v",
+                          F.explode(F.sequence(F.lit(0), F.col("nq") - 1)).alias("qb"),
+                          F.pmod(F.xxhash64("id"), F.col("nc")).cast("int").alias("cb"))
+                  .withColumn("is_query", F.lit(False)).withColumn("is_cand", F.lit(True)))
+    cols = ["cell", "qb", "cb", "id", "v", "is_query", "is_cand"]
     pairs = (queries.select(cols).unionByName(cands.select(cols))
-                    .groupBy("tbl", "code", "qb", "cb").applyInPandas(_block_top_k(k), SCORE_SCHEMA))
+                    .groupBy("cell", "qb", "cb").applyInPandas(_block_top_k(k), SCORE_SCHEMA))
     best = pairs.groupBy("vec_id", "neighbor_id").agg(F.max("score").alias("score"))
     w = Window.partitionBy("vec_id").orderBy(F.desc("score"), F.asc("neighbor_id"))
     return (best.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -3,8 +3,8 @@
 * ``vector_top_n``: the n stored vectors closest (cosine) to a query vector.
 * ``vector_similar_to``: the same, with an existing item's vector as query,
   leaving the item itself out.
-* ``vector_knn_join``: every vector's k nearest other vectors, bucketed by
-  random-hyperplane hashing so the work grows with rows, not rows squared.
+* ``vector_knn_join``: every vector's k nearest other vectors, looked for in
+  as many of the nearest cells as it takes to find them.
 * ``vector_doc_search``: score fixed-length chunks of every document against
   a query text, keep each document's best chunk, return the top documents
   with their full text.

@@ -74,6 +74,20 @@ def test_knn_join_recall_and_exact_scores(spark, bucket_target, block):
     assert hits / len(got) >= 0.95
 
 
+def test_knn_join_keeps_recall_in_narrow_buckets(spark):
+    # Vectors at random are the hardest case: neighbours are hardly closer than the rest.
+    n, k = 4000, 10
+    m = np.random.default_rng(5).standard_normal((n, 64)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "vec_id long, embedding array<float>")
+    got = knn_join(df, k, bucket_target=16).toPandas()
+    u = m.astype(float) / np.linalg.norm(m.astype(float), axis=1, keepdims=True)
+    s = u @ u.T
+    np.fill_diagonal(s, -np.inf)
+    true = np.argsort(-s, axis=1)[:, :k]
+    found = got.groupby("vec_id")["neighbor_id"].agg(set)
+    assert sum(len(found[i] & set(true[i].tolist())) for i in range(n)) / (n * k) >= 0.95
+
+
 def test_knn_join_on_table(spark, sf_small):
     got = V.vector_knn_join(spark, sf_small, k=3).toPandas()
     assert list(got.columns) == ["vec_id", "rank", "neighbor_id", "score"]
