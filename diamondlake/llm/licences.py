@@ -3,7 +3,8 @@
 Notices are the lines of a file that speak of a licence, and the whole text of
 licence files. Notices and templates become sparse TF-IDF vectors, with the
 document frequencies of all notices, and a file has the licence whose template has
-the highest cosine with one of its notices. Files without a notice take the licence
+the highest cosine with one of its notices. A mere reservation of all rights gives way
+to any other notice of the file. Files without a notice take the licence
 of the nearest directory above them that has a licence file.
 
 Notices repeat word for word, so each distinct one is compared once. Where
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from diamondlake.llm.frames import cut, whole
 
+#: Open licences are often preceded by this line, so it counts only where a file states nothing else.
+RESERVATION = "All rights reserved."
 #: Notices by SPDX licence identifier: the usual one-line statements and the opening words of the licence or its header.
 TEMPLATES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
@@ -35,7 +38,7 @@ TEMPLATES = {
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "Proprietary": ("All rights reserved. No part may be copied or distributed without written permission.",),
+    "Proprietary": (RESERVATION, "All rights reserved. No part may be copied or distributed without written permission.",),
 }
 NOTICE = r"(?i)licen[sc]e|all rights reserved|permission is hereby|redistribution and use"
 LICENCE_FILE = r"(?i)^(?:licen[sc]e|copying|unlicense)(?:[.-][^/]*)?$"
@@ -47,9 +50,10 @@ def _terms(text: str) -> Column:
 
 
 def closest_templates(notices: DataFrame, templates=None, least: float = LEAST_COSINE) -> DataFrame:
-    """For distinct texts (``notice``, told apart by ``digest``), the closest ``licence`` and its cosine, ``score``."""
+    """For distinct texts (``notice``, told apart by ``digest``), the closest ``licence``, its cosine, ``score``, and whether it only reserves all rights, ``bare``."""
     spark = notices.sparkSession
     given = [(name, n, text) for name, texts in (templates or TEMPLATES).items() for n, text in enumerate(texts)]
+    bare = [F.struct(F.lit(name), F.lit(n)) for name, n, text in given if text == RESERVATION]
     known = spark.createDataFrame(given, "licence string, n int, text string")
     terms = cut(notices.select("digest", F.explode(_terms("notice")).alias("term")).groupBy("digest", "term")
                 .agg(F.count(F.lit(1)).alias("times")))
@@ -68,8 +72,9 @@ def closest_templates(notices: DataFrame, templates=None, least: float = LEAST_C
     dots = ours.join(F.broadcast(theirs), "term").groupBy("digest", "licence", "n").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
     return (dots.join(lengths, F.col("digest") == F.col("of")).withColumn("score", F.col("dot") / F.col("length"))
             .where(F.col("score") >= least).groupBy("digest")
-            .agg(F.min(F.struct((-F.col("score")).alias("far"), "licence")).alias("best"))
-            .select("digest", "best.licence", (-F.col("best.far")).alias("score")))
+            .agg(F.min(F.struct((-F.col("score")).alias("far"), "licence", "n")).alias("best"))
+            .select("digest", "best.licence", (-F.col("best.far")).alias("score"),
+                    F.struct("best.licence", "best.n").isin(*bare).alias("bare") if bare else F.lit(False).alias("bare")))
 
 
 def file_licences(files: DataFrame, file_id: str = "doc_id", path: str = "path", text: str = "text", templates=None) -> DataFrame:
@@ -81,12 +86,12 @@ def file_licences(files: DataFrame, file_id: str = "doc_id", path: str = "path",
         F.when(is_licence, F.array_append(lines, F.col("text"))).otherwise(lines))).alias("notice")).withColumn("digest", F.unhex(F.md5(F.col("notice").cast("binary")))))
     closest = closest_templates(stated.groupBy("digest").agg(F.first("notice").alias("notice")), templates)
     own = cut(stated.drop("notice").join(closest, "digest").groupBy("id", "path").agg(
-        F.min(F.struct((-F.col("score")).alias("far"), "licence")).alias("best"), F.first("is_licence").alias("is_licence"))
-        .select("id", "path", "best.licence", (-F.col("best.far")).alias("score"), "is_licence"))
+        F.min(F.struct("bare", (-F.col("score")).alias("far"), "licence")).alias("best"), F.first("is_licence").alias("is_licence"))
+        .select("id", "path", "best", "best.licence", (-F.col("best.far")).alias("score"), "is_licence"))
 
     above = F.regexp_replace("path", r"/?[^/]*$", "")
     directories = own.where("is_licence").groupBy(above.alias("directory")).agg(
-        F.min(F.struct((-F.col("score")).alias("far"), "licence")).alias("best"))
+        F.min("best").alias("best"))
     parts = F.split(above, "/")
     each_above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     without = named.select("id", "path").join(own.select(F.col("id").alias("i"), F.col("path").alias("p")),

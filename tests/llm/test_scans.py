@@ -91,6 +91,15 @@ def test_licences(spark, none):
     assert licences.file_licences(none.withColumnRenamed("key", "path")).count() == 0
 
 
+def test_one_line_notices_in_a_larger_corpus(spark):
+    lines = {name: texts[0] for name, texts in licences.TEMPLATES.items()} | {"Proprietary": "All rights reserved."}
+    files = [(i, f"d{i}/x", f"{passage(i, 30)}\n{line}\n{passage(i + 500, 30)}") for i, line in enumerate([*lines.values()] * 20)]
+    files += [(1000 + i, f"e{i}/x", f"{passage(i, 9)} license {passage(i + 900, 9)}") for i in range(300)]
+    files.append((2000, "f/x", f"Copyright\nAll rights reserved.\n{licences.TEMPLATES['BSD-3-Clause'][1][:80]}"))
+    got = {r.doc_id: r.licence for r in licences.file_licences(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
+    assert got == {i: name for i, name in enumerate([*lines] * 20)} | {1000 + i: None for i in range(300)} | {2000: "BSD-3-Clause"}
+
+
 def test_source_targets(spark):
     sizes = {"a": 1000, "b": 10, "c": 500, "d": 0, "é": 40, None: 300}
     table = spark.createDataFrame([(s, n, 1) for s, n in sizes.items()], "source string, source_size long, units long")
