@@ -5,7 +5,8 @@ licence files. Notices and templates become sparse TF-IDF vectors, with the
 document frequencies of all notices, and a file has the licence whose template has
 the highest cosine with one of its notices. A mere reservation of all rights gives way
 to any other notice of the file. Files without a notice take the licence
-of the nearest directory above them that has a licence file.
+of the nearest directory above them that has a licence file, which is null if that
+file has none of the known licences.
 
 Notices repeat word for word, so each distinct one is compared once. Where
 several licences are equally close, the first by name is taken. Null texts count as
@@ -41,7 +42,8 @@ TEMPLATES = {
     "Proprietary": (RESERVATION, "All rights reserved. No part may be copied or distributed without written permission.",),
 }
 NOTICE = r"(?i)licen[sc]e|all rights reserved|permission is hereby|redistribution and use"
-LICENCE_FILE = r"(?i)^(?:licen[sc]e|copying|unlicense)(?:[.-][^/]*)?$"
+#: Source code in a file like license.py is no licence text.
+LICENCE_FILE = r"(?i)^(?:licen[sc]e|copying|unlicense)(?:[.-][^/]*)?$(?<!\.(?:py|js|ts|java|c|h|cc|cpp|cs|go|rs|rb|php|sh))"
 LEAST_COSINE = 0.5
 
 
@@ -90,8 +92,10 @@ def file_licences(files: DataFrame, file_id: str = "doc_id", path: str = "path",
         .select("id", "path", "best", "best.licence", (-F.col("best.far")).alias("score"), "is_licence"))
 
     above = F.regexp_replace("path", r"/?[^/]*$", "")
-    directories = own.where("is_licence").groupBy(above.alias("directory")).agg(
-        F.min("best").alias("best"))
+    # a licence file that matches no template has no licence to pass on, but ends the search all the same
+    directories = (own.where("is_licence").select("path", "best")
+                   .unionByName(named.where(is_licence).select("path"), allowMissingColumns=True)
+                   .groupBy(above.alias("directory")).agg(F.min("best").alias("best")))
     parts = F.split(above, "/")
     each_above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     without = named.select("id", "path").join(own.select(F.col("id").alias("i"), F.col("path").alias("p")),

@@ -91,6 +91,16 @@ def test_licences(spark, none):
     assert licences.file_licences(none.withColumnRenamed("key", "path")).count() == 0
 
 
+def test_unknown_licence_file_ends_inheritance(spark):
+    files = [(1, "LICENSE", licences.TEMPLATES["MIT"][1]), (2, "x", "code"), (3, "vendor/LICENSE", "Use it as you like."),
+             (4, "vendor/src/x", "code"), (5, "lib/license.py", "code"), (6, "lib/x", "code"), (7, "two/LICENSE-A", "Use it as you like."),
+             (8, "two/LICENSE-B", licences.TEMPLATES["Apache-2.0"][1]), (9, "two/x", "code")]
+    got = {r.doc_id: (r.licence, r.declared_in) for r in
+           licences.file_licences(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
+    assert got == {1: ("MIT", "LICENSE"), 2: ("MIT", ""), 3: (None, "vendor"), 4: (None, "vendor"), 5: ("MIT", ""), 6: ("MIT", ""),
+                   7: ("Apache-2.0", "two"), 8: ("Apache-2.0", "two/LICENSE-B"), 9: ("Apache-2.0", "two")}
+
+
 def test_one_line_notices_in_a_larger_corpus(spark):
     lines = {name: texts[0] for name, texts in licences.TEMPLATES.items()} | {"Proprietary": "All rights reserved."}
     files = [(i, f"d{i}/x", f"{passage(i, 30)}\n{line}\n{passage(i + 500, 30)}") for i, line in enumerate([*lines.values()] * 20)]
