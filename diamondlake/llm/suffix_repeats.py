@@ -11,6 +11,10 @@ depth. Groups that still agree usually do so for long, and a blind trie orders
 them: it branches at the bytes where suffixes differ and looks at one full text per
 suffix. Suffixes that end at the same leaf are equal over the whole length.
 
+A gram that very many blocks share would fill one task. The strings of such blocks are
+dealt out by a 64-bit hash of their whole length, over more tasks the more blocks there
+are, and compared by it.
+
 Each byte that a repeated string covers goes, at all places where the string starts,
 in one document or several. Strings lie within one document. A null text counts as
 empty. Rows that repeat id and text are repeats of each other. Ids are whole numbers;
@@ -29,6 +33,10 @@ from diamondlake.llm.recompression import LAST_ID, mix, pieces, running_hashes,
 STRING_BYTES, GRAM, SHALLOW = 400, 32, 24
 #: Documents that a task hashes together.
 TOGETHER = 100
+#: Blocks with one smallest gram that a task sorts; strings of more are dealt out by their hashes.
+HOT_BLOCKS = 5000
+#: Stands for the gram's place in rows that hold hashes and places of strings instead of text.
+HASHED = -1
 
 
 def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -117,8 +125,17 @@ def repeated_suffixes(data: bytes, starts: np.ndarray, group: np.ndarray, settle
     return found
 
 
-def repeated_spans(docs: DataFrame, size: int = STRING_BYTES) -> DataFrame:
-    """Runs of string starts (``id``, ``mark``, ``first`` to ``last``) whose string also starts elsewhere."""
+def dealt_by_hash(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings are known to repeat, as two equal ones were sent before, and ``known`` with those of now."""
+    order = np.argsort(hashes, kind="stable")
+    at = np.arange(len(order))
+    nth = np.empty_like(at)
+    nth[order] = at - np.maximum.accumulate(np.where(np.r_[True, np.diff(hashes[order]) != 0][:len(at)], at, 0))
+    return (nth > 1) | np.isin(hashes, known), np.union1d(known, hashes[nth == 1])
+
+
+def blocks_by_key(docs: DataFrame, size: int = STRING_BYTES) -> DataFrame:
+    """Blocks with a shared smallest gram. Equal strings have the same ``key``, unless they are known to repeat."""
     def name(batches):
         for piece in pieces(batches, TOGETHER):
             data, ends = flat(piece.column("text").to_pylist())
@@ -129,20 +146,26 @@ def repeated_spans(docs: DataFrame, size: int = STRING_BYTES) -> DataFrame:
                 ["name", "id", "mark"])
 
     named = docs.mapInArrow(name, "name long, id long, mark long")
-    shared = cut(named.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name"))
+    shared = cut(named.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     own = named.join(shared, "name").groupBy(F.col("id").alias("i"), F.col("mark").alias("m")).agg(
-        F.collect_set("name").alias("shared"))
-    revealed = docs.join(own, (F.col("id") == F.col("i")) & (F.col("mark") == F.col("m"))).select("id", "mark", "text", "shared")
+        F.collect_set("name").alias("shared"),
+        F.collect_set(F.when(F.col("n") > HOT_BLOCKS, F.struct("name", F.ceil(F.col("n") / HOT_BLOCKS).alias("parts")))).alias("hot"))
+    revealed = docs.join(own, (F.col("id") == F.col("i")) & (F.col("mark") == F.col("m"))).select("id", "mark", "text", "shared", "hot")
 
     def cut_out(batches):
         """A row for each block. From the third equal block of a task on, the text is left out: it is ``known`` to repeat."""
         seen: dict[int, int] = {}
+        known = np.empty(0, np.uint64)
         for piece in pieces(batches, TOGETHER):
             data, ends = flat(piece.column("text").to_pylist())
             doc, start, end, names, place = blocks(np.frombuffer(data, np.uint8), ends, size)
             some = np.isin(names, np.unique(piece.column("shared").flatten().to_numpy().view(np.uint64)))
             begins = np.r_[0, ends]
             rows = []
+            crowded = piece.column("hot").flatten()
+            hot, which = np.unique(crowded.field("name").to_numpy().view(np.uint64), return_index=True)
+            many = some & np.isin(names, hot)
+            some &= ~many
             for d, a, b, key, p in zip(*(x[some].tolist() for x in (doc, start, end, names.view(np.int64), place))):
                 text = data[a:b - 1 + size]
                 times = seen[mark] = seen.get(mark := hash(text), 0) + 1
@@ -152,6 +175,24 @@ def repeated_spans(docs: DataFrame, size: int = STRING_BYTES) -> DataFrame:
                     rows[-1] = (*rows[-1][:3], rows[-1][3] + b - a, 0, b"")
                 else:
                     rows.append((key ^ (a + 1) * 0x9E3779B9, d, a - int(begins[d]), b - a, 0, b""))  # meets nothing: spread
+            if many.any():
+                parts = crowded.field("parts").to_numpy()[which].astype(np.uint64)
+                block = np.repeat(np.flatnonzero(many), (end - start)[many])
+                string = np.concatenate([np.arange(a, b) for a, b in zip(start[many].tolist(), end[many].tolist())])
+                hashes = running_hashes(np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), size)[string]
+                told, known = dealt_by_hash(hashes, known)
+                again, of = string[told], doc[block[told]]
+                for i, j in zip(*(x.tolist() for x in runs(np.r_[True, (np.diff(again) != 1) | (np.diff(of) != 0)][:len(again)]))):
+                    rows.append((int(hashes[told][i] >> np.uint64(1)) ^ int(again[i]), int(of[i]), int(again[i] - begins[of[i]]), j - i, 0, b""))
+                block, string, hashes = block[~told], string[~told], hashes[~told]
+                part = hashes % parts[np.searchsorted(hot, names[block])]
+                order = np.lexsort((part, block))
+                block, string, hashes, part = (x[order] for x in (block, string, hashes, part))
+                keys = mix(names[block], part).view(np.int64)
+                for i, j in zip(*(x.tolist() for x in runs(np.r_[True, (np.diff(block) != 0) | (part[1:] != part[:-1])][:len(block)]))):
+                    d, a = int(doc[block[i]]), int(start[block[i]])
+                    rows.append((int(keys[i]), d, a - int(begins[d]), j - i, HASHED,
+                                 hashes[i:j].tobytes() + (string[i:j] - a).astype(np.uint32).tobytes()))
             key, of, first, count, at, text = zip(*rows) if rows else ((),) * 6
             of = pa.array(of, pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -159,13 +200,35 @@ def repeated_spans(docs: DataFrame, size: int = STRING_BYTES) -> DataFrame:
                  pa.array(count, pa.int64()), pa.array(at, pa.int64()), pa.array(text, pa.binary())],
                 ["key", "id", "mark", "first", "count", "at", "text"])
 
-    met = revealed.mapInArrow(cut_out, "key long, id long, mark long, first long, count long, at long, text binary")
+    return revealed.mapInArrow(cut_out, "key long, id long, mark long, first long, count long, at long, text binary")
 
+
+def equal_hashes(rows: pa.Table) -> pa.Table:
+    """The strings among ``HASHED`` rows whose hash another one has."""
+    count, texts = rows.column("count").to_numpy(), rows.column("text").to_pylist()
+    hashes = np.frombuffer(b"".join(t[:8 * n] for t, n in zip(texts, count.tolist())), np.uint64)
+    place = np.frombuffer(b"".join(t[8 * n:] for t, n in zip(texts, count.tolist())), np.uint32)
+    _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    repeated = times[which] > 1
+    row = np.repeat(np.arange(len(count)), count)[repeated]
+    first = pa.array(rows.column("first").to_numpy()[row] + place[repeated].astype(np.int64))
+    return pa.Table.from_arrays([rows.column("id").take(pa.array(row)), rows.column("mark").take(pa.array(row)), first, first],
+                                ["id", "mark", "first", "last"])
+
+
+def repeated_spans(docs: DataFrame, size: int = STRING_BYTES) -> DataFrame:
+    """Runs of string starts (``id``, ``mark``, ``first`` to ``last``) whose string also starts elsewhere."""
     def sort(batches):
         filled = [batch for batch in batches if batch.num_rows]
         if not filled:
             return
         rows = pa.Table.from_batches(filled)
+        hashed = rows.column("at").to_numpy() == HASHED
+        if hashed.any():
+            yield from equal_hashes(rows.filter(pa.array(hashed))).combine_chunks().to_batches()
+            rows = rows.filter(pa.array(~hashed))
+            if not rows.num_rows:
+                return
         texts, keys = rows.column("text").to_pylist(), rows.column("key").to_pylist()
         first, count, at = (rows.column(c).to_numpy() for c in ("first", "count", "at"))
         # equal blocks are sorted once
@@ -199,7 +262,7 @@ def repeated_spans(docs: DataFrame, size: int = STRING_BYTES) -> DataFrame:
             [rows.column("id").take(row), rows.column("mark").take(row), pa.array(out[1], pa.int64()), pa.array(out[2], pa.int64())],
             ["id", "mark", "first", "last"]).combine_chunks().to_batches()
 
-    return met.repartition("key").mapInArrow(sort, "id long, mark long, first long, last long")
+    return blocks_by_key(docs, size).repartition("key").mapInArrow(sort, "id long, mark long, first long, last long")
 
 
 def drop_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = STRING_BYTES) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from diamondlake.llm import components, content_sort, recompression, simhash, suffix_repeats, vector_groups
-from tests.llm.rows import SCHEMA, documents
+from tests.llm.rows import SCHEMA, documents, passage
 
 LAST = 1 << 63
 
@@ -128,6 +128,19 @@ def test_repeated_bytes(docs, none):
     assert suffix_repeats.drop_repeated_bytes(none).count() == 0
 
 
+def test_strings_of_a_crowded_gram_spread(spark, docs, monkeypatch):
+    """One passage in every document, each time followed by other text."""
+    monkeypatch.setattr(suffix_repeats, "HOT_BLOCKS", 10)
+    rows = [(i, f"{passage(i, 20)} {passage(999, 150)} {passage(i + 2000, 150)}") for i in range(300)]
+    crowded = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for rows, table in ((rows, crowded), ([r[:2] for r in documents()], docs)):
+        got = Counter((*r[:4], bytes(r[4])) for r in suffix_repeats.drop_repeated_bytes(table).collect())
+        assert got == Counter(removed_bytes([(i, (text or "").encode()) for i, text in rows], 400))
+    keyed = suffix_repeats.blocks_by_key(crowded.selectExpr("doc_id AS id", "text", "xxhash64(text) AS mark"))
+    strings = [r.n for r in keyed.where("length(text) > 0").groupBy("key").agg({"count": "sum"}).toDF("key", "n").collect()]
+    assert max(strings) < .1 * sum(strings)
+
+
 def test_blind_trie_groups_equal_suffixes():
     draw = np.random.default_rng(5)
     data = bytes(draw.integers(97, 99, 3000).astype(np.uint8)) * 2
