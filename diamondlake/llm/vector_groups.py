@@ -6,7 +6,7 @@ cell's pivot is at most twice the join distance further away than its own one, s
 it is copied to these cells alone. Each cell then joins on its own: whatever is
 in it against its own vectors, so that every pair is counted once from each side.
 
-Vectors are compared within a label. Cells with many vectors are cut into blocks
+Vectors are compared within a label, with those of their own length. Cells with many vectors are cut into blocks
 that meet pairwise, so a task never holds more than two blocks. A task returns the
 number of partners of each vector and one link per vector that keeps the groups
 found there together, not the pairs.
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from diamondlake.llm.components import components
 from diamondlake.llm.frames import cut, stored
@@ -57,16 +57,19 @@ def compare(members: np.ndarray, owners: np.ndarray, member_ids: np.ndarray, own
     return partners, low, owner_low
 
 
-def _placed(vectors: DataFrame, pivots: np.ndarray, least: float) -> DataFrame:
+def _placed(vectors: DataFrame, pivots: dict[int, np.ndarray], least: float) -> DataFrame:
     """Adds ``home``, the cell of the nearest pivot, and ``cells``, all cells that can hold a partner."""
     reach = 2 * np.sqrt(2 - 2 * least) + SLACK
 
     @F.pandas_udf("home int, cells array<int>")
     def place(embedding: pd.Series) -> pd.DataFrame:
-        away = np.sqrt(np.maximum(2 - 2 * unit(embedding) @ pivots.T, 0))
-        near = away <= away.min(axis=1, keepdims=True) + reach
-        return pd.DataFrame({"home": away.argmin(axis=1).astype(np.int32),
-                             "cells": [np.flatnonzero(row).astype(np.int32) for row in near]})
+        found = pd.DataFrame({"home": np.zeros(len(embedding), np.int32), "cells": None}, index=embedding.index)
+        for length, some in embedding.groupby(embedding.map(len)):
+            away = np.sqrt(np.maximum(2 - 2 * unit(some) @ pivots[length].T, 0))
+            near = away <= away.min(axis=1, keepdims=True) + reach
+            found.loc[some.index, "home"] = away.argmin(axis=1).astype(np.int32)
+            found.loc[some.index, "cells"] = pd.Series([np.flatnonzero(row).astype(np.int32) for row in near], some.index)
+        return found
 
     return vectors.withColumn("at", place("embedding")).select("id", "label", "embedding", "at.home", "at.cells")
 
@@ -78,13 +81,15 @@ def linked_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = named.where(F.col("id").isNotNull() & F.col("label").isNotNull() & ~odd
                          & F.exists("embedding", lambda x: x != 0))
-    chosen = usable.orderBy(F.xxhash64("id"), "id").select("embedding").limit(pivots).collect()
+    first = Window.partitionBy("length").orderBy(F.xxhash64("id"), "id")
+    chosen = (usable.select("id", "embedding", F.size("embedding").alias("length")).withColumn("n", F.row_number().over(first))
+              .where(F.col("n") <= pivots).select("length", "embedding").collect())
     if not chosen:
         return named.select(F.col("id").alias(vec_id), F.lit(0).cast("long").alias("n_links"),
                             F.col("id").alias("component_id"))
-    length = len(chosen[0][0])  # vectors of another length than the first pivot have no cosine with it
-    centres = unit(row[0] for row in chosen if len(row[0]) == length)
-    placed = stored(_placed(usable.where(F.size("embedding") == length), centres, least))
+    centres = {n: unit(row.embedding for row in chosen if row.length == n) for n in {row.length for row in chosen}}
+    # vectors of different lengths have no cosine, so the length is part of the label
+    placed = stored(_placed(usable.withColumn("label", F.struct("label", F.size("embedding").alias("length"))), centres, least))
 
     members = placed.withColumn("cell", F.explode("cells")).drop("home", "cells")
     owners = placed.withColumnRenamed("home", "cell").drop("cells")

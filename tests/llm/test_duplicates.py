@@ -220,3 +220,10 @@ def test_linked_vectors(spark):
         got = vector_groups.linked_vectors(table, pivots=4, block=block).collect()
         assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want
     assert vector_groups.linked_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_of_each_length_are_linked(spark):
+    rows = [(i, [1.0] * (3 + i % 3), 1) for i in range(30)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in
+           vector_groups.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    assert got == {i: (9, i % 3) for i in range(30)}
