@@ -64,7 +64,8 @@ def is_unique(name: str, cols: Sequence[str], severity: str = ERROR) -> Rule:
     return Rule(name, severity, lambda: F.col(key) > 1, tuple(cols))
 
 
-def _prepare(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def with_row_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The table with the columns that uniqueness rules compare: how many rows share a key."""
     out = df
     for r in rules:
         if r.unique_over:
@@ -85,7 +86,7 @@ def _names(rules: Sequence[Rule]) -> Column:
 
 def annotate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``errors`` and ``warnings`` (sorted arrays of failing rule names) to every row."""
-    prepared = _prepare(df, rules)
+    prepared = with_row_counts(df, rules)
     errors = [r for r in rules if r.severity == ERROR]
     warns = [r for r in rules if r.severity == WARN]
     helper = [c for c in prepared.columns if c not in df.columns]
