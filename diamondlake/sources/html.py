@@ -21,7 +21,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame
 
-ROW_SCHEMA = "page_id bigint, url string, table_id string, row_index int, cells map<string,string>"
+ROW_SCHEMA = "table_id string, row_index int, cells map<string,string>"
 COMMENT = re.compile(r"<!--(.*?)-->", re.S)
 HEADER_CLASSES = {"thead", "over_header", "spacer"}
 
@@ -106,14 +106,12 @@ def parse_tables(html: str | None, key_attr: str = "data-stat") -> list[tuple[st
     return p.rows
 
 
-def html_table_rows(pages: DataFrame, key_attr: str = "data-stat") -> DataFrame:
-    """One row per table body row of every page, cells keyed by ``key_attr``."""
+def html_table_rows(pages: DataFrame, key_attr: str = "data-stat", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
+    """One row per table body row of every page, cells keyed by ``key_attr``, beside the page's columns ``keep``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = []
-            for page_id, url, html in zip(b["page_id"], b["url"], b["html"]):
-                for table_id, i, cells in parse_tables(html, key_attr):
-                    out.append((page_id, url, table_id, i, cells))
-            yield pd.DataFrame(out, columns=["page_id", "url", "table_id", "row_index", "cells"])
+            out = [(*own, *row) for *own, html in zip(*[b[c] for c in keep], b["html"]) for row in parse_tables(html, key_attr)]
+            yield pd.DataFrame(out, columns=[*keep, "table_id", "row_index", "cells"])
 
-    return pages.select("page_id", "url", "html").mapInPandas(run, ROW_SCHEMA)
+    own = "".join(f"{c} {pages.schema[c].dataType.simpleString()}, " for c in keep)
+    return pages.select(*keep, "html").mapInPandas(run, own + ROW_SCHEMA)
