@@ -22,24 +22,15 @@ def lookup(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str =
     return fact.join(side, on=list(on) if not isinstance(on, str) else on, how=how)
 
 
-def exists_in(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``other`` (semi join)."""
-    return df.join(other.select(*keys), on=list(keys), how="left_semi")
+def not_in(df: DataFrame, column: str, other: DataFrame, values: str) -> DataFrame:
+    """Rows for which SQL's ``column NOT IN (SELECT values FROM other)`` is true.
 
-
-def missing_from(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key does not occur in ``other`` (anti join)."""
-    return df.join(other.select(*keys), on=list(keys), how="left_anti")
-
-
-def join_aggregates(base: DataFrame, sides: Sequence[tuple[DataFrame, Sequence[str]]],
-                    how: str = "left") -> DataFrame:
-    """Join several already aggregated 1:N sides to a base, one row per base key.
-
-    Each side must be unique on its keys (aggregate first), which is what
-    keeps sums from being multiplied by the other side's row count.
+    Nulls are settled first: with a null among the values no row is surely absent, and a null in ``column`` is
+    absent only from an empty list. What remains is a plain anti join, which needs no broadcast.
     """
-    out = base
-    for side, keys in sides:
-        out = out.join(side, on=list(keys), how=how)
-    return out
+    listed = other.agg(F.count(F.lit(1)).alias("rows"), F.count(F.col(values)).alias("known")).first()
+    if listed["rows"] == 0:
+        return df
+    if listed["known"] < listed["rows"]:
+        return df.limit(0)
+    return df.where(F.col(column).isNotNull()).join(other.select(F.col(values).alias("_value")), F.col(column) == F.col("_value"), "left_anti")

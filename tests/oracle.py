@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["ad_campaigns", "tenant_usage", "deals", "orders", "customer", "pitch_log", "games", "players", "teams", "venues", "game_feeds", "concession_orders",
+TABLES = ["ad_campaigns", "tenant_usage", "deals", "hockey_shots", "orders", "customer", "pitch_log", "games", "players", "teams", "venues", "game_feeds", "concession_orders",
           "prospect_updates", "slot_plays", "quake_events", "embeddings", "documents", "pages"]
 
 
