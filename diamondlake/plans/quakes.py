@@ -45,8 +45,12 @@ def latest_quakes(raw: DataFrame) -> DataFrame:
 
 
 def quake_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest revision of each quake with typed event and update times."""
-    q = latest_quakes(read_table(spark, base_dir, "quake_events"))
+    """Latest revision of each landed quake with typed event and update times."""
+    return typed_latest(read_table(spark, base_dir, "quake_events"))
+
+
+def typed_latest(revisions: DataFrame) -> DataFrame:
+    q = latest_quakes(revisions)
     return q.select("quake_id", "mag", "mag_type", "place",
                     F.timestamp_millis("time_ms").alias("event_time"),
                     F.timestamp_millis("updated_ms").alias("updated_time"),

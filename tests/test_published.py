@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from diamondlake.plans import concessions, games, pitches, published
+from diamondlake.plans import concessions, games, pitch_quality, pitches, prospects, published, quakes, slots
 from diamondlake.sources.tables import read_table
+from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("job, plain", [
@@ -25,3 +26,40 @@ def test_quality_run_stores_every_pitch_once(spark, sf_small):
     assert set(valid.columns) == set(read_table(spark, sf_small, "pitch_log").columns)
     assert annotated.count() == read_table(spark, sf_small, "pitch_log").count()
     assert valid.count() < annotated.count() <= valid.count() + aside.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job, sql", [
+    (published.contract_table, pitch_quality.PITCH_TABLE_CONTRACT_SQL), (published.dq_history_table, pitch_quality.PITCH_DQ_HISTORY_SQL),
+    (published.order_line_table, concessions.CONCESSION_ORDER_LINES_SQL), (published.filled_player_table, prospects.PLAYER_FILL_BLANKS_SQL),
+    (published.prospect_match_table, prospects.PROSPECT_PLAYER_MATCH_SQL), (published.report_chunk_table, prospects.SCOUTING_REPORT_CHUNKS_SQL),
+    (published.pregame_feature_table, games.PREGAME_FEATURES_SQL), (published.latest_quake_table, quakes.QUAKE_LATEST_SQL),
+    (slots.stream_silver, slots.SLOT_ENRICH_SQL)])
+def test_stored_results_match_sql(spark, data_root, folder, job, sql):
+    base = f"{data_root}/{folder}"
+    for _ in range(2):  # a second run changes nothing
+        assert_same(job(spark, base), sql, base)
+
+
+def test_side_tables_are_written(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    side = lambda name: published.stored(spark, base, "gold", name)
+    lines = published.order_line_table(spark, base)
+    assert 0 < side("order_total_mismatches").count() < lines.select("order_id").distinct().count()
+    filled = published.filled_player_table(spark, base)
+    assert side("player_fill_audit").where("outcome = 'ok'").count() == filled.where("changed").count() > 0
+    matches = published.prospect_match_table(spark, base)
+    assert sum(r.rows for r in side("prospect_match_summary").collect()) == matches.count()
+    published.report_chunk_table(spark, base)
+    assert side("report_sizes").first()["longer_than_a_chunk"] == prospects.reports_longer_than(spark, base) > 0
+
+
+def test_a_broken_contract_leaves_the_table_alone(spark, sf_small, monkeypatch):
+    good = pitches.pitch_silver(spark, sf_small).where("start_speed > 0 AND start_speed <= 110 AND sz_top > sz_bot")
+    monkeypatch.setattr(pitch_quality, "pitch_silver", lambda *_: good)
+    monkeypatch.setattr(pitches, "pitch_silver", lambda *_: good)
+    count = lambda: published.stored(spark, sf_small, "gold", "contracted_pitches").count()
+    published.contract_table(spark, sf_small)
+    assert count() == good.count() > 0
+    monkeypatch.setattr(pitch_quality, "pitch_silver", lambda *_: good.union(good))
+    assert not published.contract_table(spark, sf_small).where("constraint_name = 'pk'").first()["passed"] and count() == good.count()
