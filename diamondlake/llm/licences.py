@@ -21,20 +21,38 @@ from diamondlake.llm.frames import cut, whole
 
 #: Open licences are often preceded by this line, so it counts only where a file states nothing else.
 RESERVATION = "All rights reserved."
+
+
+def _gnu(title: str, version: str) -> tuple[str, str]:
+    """The usual statements for a licence of the GNU family."""
+    return (f"This work is licensed under the GNU {title}, version {version}.",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title} as "
+            f"published by the Free Software Foundation, version {version}.")
+
+
 #: Notices by SPDX licence identifier: the usual one-line statements and the opening words of the licence or its header.
 TEMPLATES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at"),
+    "Apache-1.1": ("Licensed under the Apache License, Version 1.1.", "The Apache Software License, Version 1.1"),
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.",
+                     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+                     "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+                     "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce"),
     "BSD-3-Clause": ("Released under the BSD 3-Clause License.",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "GPL-3.0-only": ("This work is licensed under the GNU General Public License, version 3.",
-                     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                     "General Public License as published by the Free Software Foundation, version 3."),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    "AGPL-3.0-only": _gnu("Affero General Public License", "3"),
+    "GPL-2.0-only": _gnu("General Public License", "2"),
+    "GPL-3.0-only": _gnu("General Public License", "3"),
+    "LGPL-2.1-only": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0-only": _gnu("Lesser General Public License", "3"),
     "MIT": ("Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
@@ -54,7 +72,8 @@ def _terms(text: str) -> Column:
 def closest_templates(notices: DataFrame, templates=None, least: float = LEAST_COSINE) -> DataFrame:
     """For distinct texts (``notice``, told apart by ``digest``), the closest ``licence``, its cosine, ``score``, and whether it only reserves all rights, ``bare``."""
     spark = notices.sparkSession
-    given = [(name, n, text) for name, texts in (templates or TEMPLATES).items() for n, text in enumerate(texts)]
+    given = [(name, n, text) for name, texts in (templates or TEMPLATES).items()
+             for n, text in enumerate((*texts, f"SPDX-License-Identifier: {name}"))]
     bare = [F.struct(F.lit(name), F.lit(n)) for name, n, text in given if text == RESERVATION]
     known = spark.createDataFrame(given, "licence string, n int, text string")
     terms = cut(notices.select("digest", F.explode(_terms("notice")).alias("term")).groupBy("digest", "term")
@@ -83,7 +102,7 @@ def file_licences(files: DataFrame, file_id: str = "doc_id", path: str = "path",
     """One row per file: its id, ``path``, ``licence``, ``score`` and ``declared_in``, the file or directory that states it."""
     named = files.select(F.col(file_id).alias("id"), F.col(path).alias("path"), whole(text).alias("text"))
     is_licence = F.coalesce(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE), F.lit(False))
-    lines = F.transform(F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit(NOTICE))), F.trim)
+    lines = F.transform(F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit(NOTICE))), lambda line: F.trim(line))
     stated = cut(named.select("id", "path", is_licence.alias("is_licence"), F.explode(F.array_distinct(
         F.when(is_licence, F.array_append(lines, F.col("text"))).otherwise(lines))).alias("notice")).withColumn("digest", F.unhex(F.md5(F.col("notice").cast("binary")))))
     closest = closest_templates(stated.groupBy("digest").agg(F.first("notice").alias("notice")), templates)

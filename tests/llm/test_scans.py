@@ -110,6 +110,22 @@ def test_one_line_notices_in_a_larger_corpus(spark):
     assert got == {i: name for i, name in enumerate([*lines] * 20)} | {1000 + i: None for i in range(300)} | {2000: "BSD-3-Clause"}
 
 
+def test_related_licences_are_told_apart(spark):
+    free = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = [("GPL-2.0-only", free.format("General Public", 2)), ("GPL-3.0-only", free.format("General Public", 3)),
+             ("LGPL-3.0-only", "Licensed under the GNU Lesser General Public License, version 3."), ("LGPL-2.1-only", free.format("Lesser General Public", 2.1)),
+             ("AGPL-3.0-only", "Licensed under the GNU Affero General Public License, version 3."),
+             ("CC-BY-SA-4.0", "This work is licensed under CC BY-SA 4.0."), ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
+             ("Apache-1.1", "Licensed under the Apache License, Version 1.1"), ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+             ("MIT", "// SPDX-License-Identifier: MIT"), ("GPL-2.0-only", "# SPDX-License-Identifier: GPL-2.0-only"),
+             ("BSD-3-Clause", "# SPDX-License-Identifier: BSD-3-Clause"), ("BSD-2-Clause", "Released under the BSD 2-Clause license")]
+    files = [(i, f"d{i}/x", f"{text}\ncode") for i, (_, text) in enumerate(texts)]
+    plain = [(100 + i, f"e{i}/x", f"{passage(i, 9)} license {passage(i + 900, 9)}") for i in range(300)]
+    for others in ([], plain):  # weights come from the corpus, the answers should not
+        got = licences.file_licences(spark.createDataFrame(files + others, "doc_id long, path string, text string")).where("doc_id < 100").collect()
+        assert {r.doc_id: r.licence for r in got} == {i: name for i, (name, _) in enumerate(texts)}
+
+
 def test_source_targets(spark):
     sizes = {"a": 1000, "b": 10, "c": 500, "d": 0, "é": 40, None: 300}
     table = spark.createDataFrame([(s, n, 1) for s, n in sizes.items()], "source string, source_size long, units long")
