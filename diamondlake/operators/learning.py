@@ -61,12 +61,14 @@ def _log_loss_term(label: Column, prob: Column) -> Column:
     return -(label * F.log(p) + (F.lit(1.0) - label) * F.log(F.lit(1.0) - p))
 
 
-def binary_metrics(scored: DataFrame, label: str, prob: str = "prob", base_rate: float | None = None) -> dict:
+def binary_metrics(scored: DataFrame, label: str, prob: str = "prob", base_rate: float | None = None,
+                   bins: int = 1000) -> dict:
     """Accuracy, log-loss, Brier and ROC-AUC of ``prob`` against a 0/1 ``label``.
 
     ``base_rate`` (the training positive rate) adds the log-loss of always
     predicting it and the lift of accuracy over always predicting the
-    training majority class.
+    training majority class.  ROC-AUC is read from about ``bins`` points of
+    the curve; 0 takes every distinct probability.
     """
     y = F.col(label).cast("double")
     p = F.col(prob)
@@ -79,7 +81,8 @@ def binary_metrics(scored: DataFrame, label: str, prob: str = "prob", base_rate:
                        if base_rate is not None else [])).first()
     out = {k: (float(v) if v is not None else None) for k, v in row.asDict().items()}
     if out["n"] and 0 < (out["rate"] or 0) < 1:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=prob, labelCol=label, metricName="areaUnderROC")
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=prob, labelCol=label, metricName="areaUnderROC",
+                                                  numBins=bins)
         out["roc_auc"] = float(evaluator.evaluate(scored.withColumn(label, y)))
     else:
         out["roc_auc"] = None

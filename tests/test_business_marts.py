@@ -84,6 +84,18 @@ def test_expected_goals_beat_a_constant_on_held_out_games(spark, data_root):
     assert sum(r.shots for r in months) == scores.count() and all(r.goals_to_expected > 0.5 for r in months if r.shots > 500)
 
 
+def test_tuning_prepares_the_features_of_a_fold_once(spark, sf_mid, monkeypatch):
+    made = [(s, float(i % 3 == 0), *[float(i % 5)] * len(HOME_NUMERIC), "train") for s in (2021, 2022, 2023) for i in range(40)]
+    rows = spark.createDataFrame(made, "season int, label double, " + "".join(f"{c} double, " for c in HOME_NUMERIC) + "split string")
+    monkeypatch.setattr(home_win_tuning, "home_win_rows", lambda *_: rows)
+    monkeypatch.setattr(home_win_tuning, "TREES", (2, 3))
+    monkeypatch.setattr(home_win_tuning, "DEPTHS", (2, 3))
+    prepared, stages = [], L.feature_stages
+    monkeypatch.setattr(L, "feature_stages", lambda *names: prepared.append(names) or stages(*names))
+    assert home_win_tuning.home_win_tuning(spark, sf_mid).count() == 8
+    assert len(prepared) == 3  # two folds and the stored model
+
+
 def test_tuning_never_learns_from_later_seasons(spark, sf_mid, monkeypatch):
     draw = random.Random(2)
     made = [(s, float(draw.random() < 0.3 + 0.4 * (i % 2)), *[float(i % 2 + draw.random())] * len(HOME_NUMERIC), "test" if s == 2024 else "train")
