@@ -9,7 +9,7 @@ orders exploded to their valid lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from diamondlake.functions.timeparts import utc_month
@@ -23,6 +23,11 @@ def distinct_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "concession_orders").dropDuplicates(["order_id"])
 
 
+def is_valid(line: Column) -> Column:
+    """A line that was sold: not VOID, with a price and a category."""
+    return (line["qty"] > 0) & line["unit_price"].isNotNull() & line["category"].isNotNull()
+
+
 def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid lines of distinct orders with 1-based position and revenue."""
     o = distinct_orders(spark, base_dir)
@@ -30,8 +35,7 @@ def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.lower("payment_type").alias("payment_type"),
                         F.posexplode("lines").alias("_pos", "_l"))
     return (exploded
-            .filter((F.col("_l.qty") > 0) & F.col("_l.unit_price").isNotNull()
-                    & F.col("_l.category").isNotNull())
+            .filter(is_valid(F.col("_l")))
             .select("order_id", (F.col("_pos") + 1).cast("int").alias("line_no"), "game_id", "venue_id",
                     "stand_id", "order_ts", "payment_type",
                     F.col("_l.item_code").alias("item_code"), F.col("_l.category").alias("category"),
@@ -128,20 +132,26 @@ SELECT venue_id, rank, item_code, revenue, units FROM (
 def concession_revenue_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue and distinct orders over every venue/category/payment grouping, 'All' for rolled-up.
 
-    Lines are first reduced to one row per (venue, category, payment,
-    order), so the 8-way expansion of the cube runs over that smaller set.
+    An order has one venue and one payment type. So each order gives one row per
+    category that it holds and one for all (a null category), and counting these
+    rows counts distinct orders: no grouping ever holds order ids.
     """
-    lines = order_lines(spark, base_dir)
-    base = (lines.groupBy(F.col("venue_id").cast("string").alias("venue"), "category", "payment_type",
-                          "order_id")
-            .agg(F.sum("revenue").alias("revenue")))
-    cube = (base.cube("venue", "category", "payment_type")
-            .agg(F.sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders"),
-                 F.grouping("venue").alias("_gv"), F.grouping("category").alias("_gc"),
-                 F.grouping("payment_type").alias("_gp")))
+    orders = distinct_orders(spark, base_dir).select(
+        F.col("venue_id").cast("string").alias("venue"), F.lower("payment_type").alias("payment_type"),
+        F.filter("lines", is_valid).alias("lines")).filter(F.size("lines") > 0)
+    members = F.concat(F.array_distinct(F.col("lines.category")), F.array(F.lit(None).cast("string")))
+    inside = F.filter("lines", lambda line: F.col("category").isNull() | (line["category"] == F.col("category")))
+    sold = F.aggregate(inside, F.lit(0.0), lambda total, line: total + line["qty"] * line["unit_price"])
+    base = (orders.select("venue", "payment_type", "lines", F.explode(members).alias("category"))
+            .groupBy("venue", "payment_type", "category")
+            .agg(F.sum(sold).alias("revenue"), F.count(F.lit(1)).alias("orders")))
+    cube = (base.groupingSets([["category", *kept] for kept in (["venue", "payment_type"], ["venue"], ["payment_type"], [])],
+                              "category", "venue", "payment_type")
+            .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"),
+                 F.grouping("venue").alias("_gv"), F.grouping("payment_type").alias("_gp")))
     return cube.select(
         F.when(F.col("_gv") == 1, ALL).otherwise(F.col("venue")).alias("venue"),
-        F.when(F.col("_gc") == 1, ALL).otherwise(F.col("category")).alias("category"),
+        F.coalesce("category", F.lit(ALL)).alias("category"),
         F.when(F.col("_gp") == 1, ALL).otherwise(F.col("payment_type")).alias("payment"),
         "revenue", "orders")
 

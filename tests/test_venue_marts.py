@@ -48,6 +48,12 @@ def test_cube_slicing_law(spark, sf_small):
     assert abs(by_venue - total) < 1e-6 * max(1.0, total)
 
 
+def test_cube_counts_orders_without_holding_their_ids(spark, sf_small):
+    plan = CO.concession_revenue_cube(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand" in line]
+    assert expanded and not any("order_id" in line for line in expanded)
+
+
 def test_stream_bronze_equals_batch_and_is_idempotent(spark, odd_dir):
     a = S.slot_stream_bronze(spark, odd_dir)
     assert_same(a, S.SLOT_STREAM_BRONZE_SQL, odd_dir)
