@@ -32,6 +32,10 @@ SCORE_SCHEMA = "vec_id long, neighbor_id long, score double"
 RECALL, RECALL_SAMPLE = 0.97, 256
 #: Centres are kept on the driver, as are the vectors that they are computed from.
 MOST_CELLS, CENTRE_SAMPLE, CENTRE_ROUNDS, SEED = 4096, 16_384, 5, 7
+#: Vectors in a cell on average: an eighth of all, within these limits. A vector is copied to every cell it visits, so
+#: large cells keep the copies few where vectors lie at random and most cells are visited.
+LEAST_CELL, LARGEST_CELL, CELLS_WANTED = 2048, 32_768, 8
+MOST_SCORES = 1 << 22
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -146,6 +150,7 @@ def _cells_udf(centres: np.ndarray, visits: int):
 
 
 def _block_top_k(k: int):
+    """The best ``k`` candidates of each query in one block; queries go in slices of at most ``MOST_SCORES`` scores."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["is_query"]]
         c = pdf[pdf["is_cand"]]
@@ -154,33 +159,41 @@ def _block_top_k(k: int):
         qv, cv = _unit(q["v"]), _unit(c["v"])
         qid = q["id"].to_numpy(dtype=np.int64)
         cid = c["id"].to_numpy(dtype=np.int64)
-        s = qv @ cv.T
-        s[qid[:, None] == cid[None, :]] = -np.inf
-        kk = min(k, s.shape[1])
-        idx = np.argpartition(-s, kk - 1, axis=1)[:, :kk]
-        top = np.take_along_axis(s, idx, axis=1)
-        keep = np.isfinite(top)
-        rows = np.repeat(np.arange(len(qid)), kk).reshape(len(qid), kk)
-        return pd.DataFrame({"vec_id": qid[rows[keep]], "neighbor_id": cid[idx[keep]], "score": top[keep]})
+        kk = min(k, len(cid))
+        found = []
+        step = max(MOST_SCORES // len(cid), 1)
+        for at in range(0, len(qid), step):
+            ids = qid[at:at + step]
+            s = qv[at:at + step] @ cv.T
+            s[ids[:, None] == cid[None, :]] = -np.inf
+            idx = np.argpartition(s, len(cid) - kk, axis=1)[:, len(cid) - kk:]
+            top = np.take_along_axis(s, idx, axis=1)
+            row, col = np.nonzero(np.isfinite(top))
+            found.append(pd.DataFrame({"vec_id": ids[row], "neighbor_id": cid[idx[row, col]], "score": top[row, col]}))
+        return pd.concat(found)
 
     return run
 
 
 def knn_join(df: DataFrame, k: int, id_col: str = "vec_id", vec_col: str = "embedding",
-             bucket_target: int = 2048, block: int = 2048, dim: int | None = None,
+             bucket_target: int | None = None, block: int | None = None, dim: int | None = None,
              recall: float = RECALL) -> DataFrame:
     """For every vector its ``k`` most cosine-similar vectors with another id.
 
     Scores are exact cosines; of the true neighbours, the share ``recall`` is
-    found.  ``bucket_target`` sets how many vectors one cell holds on average,
-    ``block`` the most vectors one comparison task holds per side.
+    found.  ``bucket_target`` sets how many vectors one cell holds on average
+    (default: by their number), ``block`` about how many one comparison task
+    holds per side (default: two cells' worth).
     """
     dim = dim or common_length(df, vec_col)
     if dim is None:
         return df.sparkSession.createDataFrame([], "vec_id long, rank int, neighbor_id long, score double")
     vecs = (usable_vectors(df, vec_col, dim).filter(F.col("_norm") < float("inf"))
             .select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("v")))
-    cells = min(math.ceil(vecs.count() / bucket_target), MOST_CELLS)
+    n = vecs.count()
+    bucket_target = bucket_target or min(max(math.ceil(n / CELLS_WANTED), LEAST_CELL), LARGEST_CELL)
+    block = block or 2 * bucket_target
+    cells = min(math.ceil(n / bucket_target), MOST_CELLS)
     if cells > 1:
         sample = vecs.orderBy(F.xxhash64("id"), "id").limit(CENTRE_SAMPLE).toArrow().to_pandas()
         ids, unit = sample["id"].to_numpy(np.int64), _unit(sample["v"])
@@ -213,7 +226,8 @@ def knn_join(df: DataFrame, k: int, id_col: str = "vec_id", vec_col: str = "embe
     cols = ["cell", "qb", "cb", "id", "v", "is_query", "is_cand"]
     pairs = (queries.select(cols).unionByName(cands.select(cols))
                     .groupBy("cell", "qb", "cb").applyInPandas(_block_top_k(k), SCORE_SCHEMA))
-    best = pairs.groupBy("vec_id", "neighbor_id").agg(F.max("score").alias("score"))
+    # dealt by vector once, for both the grouping and the ranking
+    best = pairs.repartition("vec_id").groupBy("vec_id", "neighbor_id").agg(F.max("score").alias("score"))
     w = Window.partitionBy("vec_id").orderBy(F.desc("score"), F.asc("neighbor_id"))
     return (best.withColumn("rank", F.row_number().over(w).cast("int"))
                 .filter(F.col("rank") <= k)

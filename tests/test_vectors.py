@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from diamondlake.operators import similarity
 from diamondlake.operators.similarity import knn_join
 from diamondlake.plans import vectors as V
 from tests.oracle import assert_same
@@ -88,6 +89,16 @@ def test_knn_join_keeps_recall_in_narrow_buckets(spark):
     assert sum(len(found[i] & set(true[i].tolist())) for i in range(n)) / (n * k) >= 0.95
 
 
+def test_knn_join_copies_vectors_to_few_cells(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    df = spark.createDataFrame([(i, draw.normal(size=8).tolist()) for i in range(600)], "vec_id long, embedding array<float>")
+    monkeypatch.setattr(similarity, "LEAST_CELL", 10)
+    cells, centres = [], similarity._centres
+    monkeypatch.setattr(similarity, "_centres", lambda sample, n: cells.append(n) or centres(sample, n))
+    assert knn_join(df, 3).count() == 1800
+    assert cells == [similarity.CELLS_WANTED]
+
+
 def test_knn_join_on_table(spark, sf_small):
     got = V.vector_knn_join(spark, sf_small, k=3).toPandas()
     assert list(got.columns) == ["vec_id", "rank", "neighbor_id", "score"]
