@@ -27,7 +27,7 @@ from diamondlake.functions.codes import in_zone
 from diamondlake.operators import learning as L
 from diamondlake.operators.upsert import upsert_table
 from diamondlake.plans import games, pitches
-from diamondlake.sources.tables import (append_table, landed_stream, read_current, work_dir)
+from diamondlake.sources.tables import (append_table, landed_stream, overwrite_table, read_current, work_dir)
 from diamondlake.streaming.runner import run_available_now
 
 STRIKE_NUMERIC = ["plate_x", "plate_z", "sz_top", "sz_bot", "start_speed",
@@ -75,29 +75,30 @@ def train_strike_model(spark: SparkSession, base_dir: str) -> dict:
     """Fit, evaluate on the held-out pitches, record metrics and calibration, save a new version."""
     # Training reads the rows once per pipeline stage; keep them (spilling if need be)
     # until the metrics are written, instead of rebuilding the silver table each time.
-    rows = strike_split(strike_features(strike_eligible(pitches.pitch_silver(spark, base_dir)))) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    rows = (strike_split(strike_features(strike_eligible(pitches.pitch_silver(spark, base_dir))))
+            .select("pitch_id", "split", "label", *STRIKE_NUMERIC, *STRIKE_CATEGORICAL)
+            .persist(StorageLevel.MEMORY_AND_DISK))
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     estimator = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, seed=11)
     model = L.fit(train, L.feature_stages(STRIKE_NUMERIC, STRIKE_CATEGORICAL), estimator)
     root = _models_root(spark, base_dir, "strike_probability")
     version = L.save_model(spark, model, root, "random forest on zone-relative location, speed, type, hand")
-    scored = L.positive_probability(model, test, "strike_prob")
+    # The forest scores the test pitches once; metrics, calibration and callers read what is stored.
+    scored = spark.read.parquet(overwrite_table(
+        L.positive_probability(model, test, "strike_prob").select("pitch_id", "label", "strike_prob"), f"{root}/test_scores"))
     base_rate = train.agg(F.avg("label")).first()[0]
     metrics = L.binary_metrics(scored, "label", "strike_prob", base_rate)
     append_table(L.metrics_frame(spark, metrics, model="strike_probability", model_version=version), f"{root}/metrics")
     append_table(L.calibration_bins(scored, "label", "strike_prob")
                  .withColumn("model_version", F.lit(version)), f"{root}/calibration")
     rows.unpersist()
-    return {"model": model, "version": version, "metrics": metrics, "test": test}
+    return {"model": model, "version": version, "metrics": metrics, "scored": scored}
 
 
 def strike_probability_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train a new strike model version and return every test pitch's strike probability."""
-    run = train_strike_model(spark, base_dir)
-    return (L.positive_probability(run["model"], run["test"], "strike_prob")
-            .select("pitch_id", "strike_prob"))
+    return train_strike_model(spark, base_dir)["scored"].select("pitch_id", "strike_prob")
 
 
 def latest_strike_model(spark: SparkSession, base_dir: str):

@@ -34,6 +34,10 @@ def test_strike_scores_cover_the_test_split(spark, sf_mid, strike_run):
     assert bad.count() == 0
 
 
+def test_test_pitches_are_scored_once(strike_run):
+    assert all("/test_scores/" in file for file in strike_run["scored"].inputFiles())
+
+
 def test_strike_split_is_stable(spark):
     df = spark.range(0, 5000).withColumnRenamed("id", "pitch_id")
     a = M.strike_split(df).collect()
