@@ -20,7 +20,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondlake.functions.codes import in_zone
@@ -46,12 +46,17 @@ def _models_root(spark: SparkSession, base_dir: str, name: str) -> str:
 # Called-strike probability
 # --------------------------------------------------------------------------
 
+def can_be_scored() -> Column:
+    """Whether a pitch has a label, a location, a zone and a plausible speed; never null."""
+    return (F.col("is_strike").isNotNull() & F.col("plate_x").isNotNull()
+            & F.col("plate_z").isNotNull() & F.col("sz_top").isNotNull()
+            & F.col("sz_bot").isNotNull()
+            & F.coalesce(F.col("start_speed").between(pitches.SPEED_MIN, pitches.SPEED_MAX), F.lit(False)))
+
+
 def strike_eligible(silver: DataFrame) -> DataFrame:
-    """Pitches with a label, a location, a zone and a plausible speed."""
-    return silver.filter(F.col("is_strike").isNotNull() & F.col("plate_x").isNotNull()
-                         & F.col("plate_z").isNotNull() & F.col("sz_top").isNotNull()
-                         & F.col("sz_bot").isNotNull()
-                         & F.col("start_speed").between(pitches.SPEED_MIN, pitches.SPEED_MAX))
+    """Pitches that can be scored."""
+    return silver.filter(can_be_scored())
 
 
 def strike_features(df: DataFrame) -> DataFrame:
@@ -112,9 +117,7 @@ def latest_strike_model(spark: SparkSession, base_dir: str):
 
 def score_pitches(model, version: str, latest: DataFrame) -> DataFrame:
     """Score the newest version of each pitch; ineligible pitches keep a null score and eligible=false."""
-    feats = strike_features(latest)
-    ok = strike_eligible(latest).select("pitch_id").withColumn("eligible", F.lit(True))
-    flagged = feats.join(ok, "pitch_id", "left").fillna({"eligible": False})
+    flagged = strike_features(latest.withColumn("eligible", can_be_scored()))
     scored = L.positive_probability(model, flagged, "strike_prob")
     return scored.select("pitch_id", F.when(F.col("eligible"), F.col("strike_prob")).alias("strike_prob"),
                          "eligible", "ingest_ts", F.lit(version).alias("model_version"),

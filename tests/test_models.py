@@ -38,6 +38,12 @@ def test_test_pitches_are_scored_once(strike_run):
     assert all("/test_scores/" in file for file in strike_run["scored"].inputFiles())
 
 
+def test_streamed_pitches_are_read_once(spark, sf_mid, strike_run):
+    silver = pitches.pitch_silver(spark, sf_mid)
+    scores = M.score_pitches(strike_run["model"], strike_run["version"], silver)
+    assert "Join" not in scores._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_strike_split_is_stable(spark):
     df = spark.range(0, 5000).withColumnRenamed("id", "pitch_id")
     a = M.strike_split(df).collect()
