vector_doc_search: count a chunk's words within its row

Symptom: the search spills on large inputs, since each scan task holds a row for every word of every chunk it has read.
Evidence: on 0.51 GB of documents the scan wrote 93.5 million (document, chunk, word) rows, and a task held up to 419 MB of them; nothing spilled yet at this size.
Fix: each chunk's length and dot product are worked out in its own row and only these sums are grouped; documents spread over several rows are still counted word by word.
Effect: at 1 GB of input CPU 1622 -> 736 s, shuffle 3.63 -> 0.02 GB, spill 2.36 -> 0.00 GB, read 1.94 -> 1.95 GB, longest task 97 -> 50 s, peak JVM execution memory of a task 885 -> 42 MB; at 6 GB of input CPU 8730 -> 2809 s, shuffle 25.91 -> 0.11 GB, spill 14.38 -> 0.00 GB, read 11.78 -> 11.83 GB, longest task 138 -> 62 s, peak JVM execution memory of a task 1040 -> 50 MB; with hot keys, at 1 GB of input CPU 516 -> 395 s, shuffle 0.65 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.38 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 411 -> 42 MB.

@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondlake.operators.similarity import knn_join, rank_by_score, top_n, usable_vectors
@@ -28,6 +28,8 @@ DEFAULT_N = 10
 DEFAULT_K = 10
 DEFAULT_DOC_QUERY = "the energy of the nation and the river"
 DOC_CHUNK_SIZE = 2048
+#: Ids that several rows share are broadcast up to this number.
+MOST_BROADCAST_IDS = 100_000
 
 
 def embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,15 +84,28 @@ def term_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:
               .groupBy(key, "term").agg(F.count(F.lit(1)).cast("double").alias("tf")))
 
 
+def _sum_of_squares(words: Column) -> Column:
+    """The sum of the squared counts of an array's words. Sorted, equal words are neighbours; the n-th of them adds 2n - 1."""
+    def add(so_far: Column, word: Column) -> Column:
+        n, total = so_far["n"], so_far["total"]
+        again = F.struct(word.alias("word"), (n + 1).alias("n"), (total + 2 * n + 1).alias("total"))
+        return F.when(so_far["word"] == word, again).otherwise(
+            F.struct(word.alias("word"), F.lit(1.0).alias("n"), (total + 1).alias("total")))
+
+    none = F.struct(F.lit("").alias("word"), F.lit(0.0).alias("n"), F.lit(0.0).alias("total"))
+    return F.aggregate(F.sort_array(words), none, add, lambda found: found["total"])
+
+
 def search_documents(documents: DataFrame, query: str, k: int = DEFAULT_N,
                      chunk_size: int = DOC_CHUNK_SIZE) -> DataFrame:
     """Top ``k`` documents by their best chunk's cosine to ``query`` over term counts.
 
-    One scan: tokens of every chunk are counted per (doc, chunk, term) with a
-    map-side partial count, then one aggregation per chunk yields both the
-    chunk's length and its dot product with the query (query weights come
-    from a literal map, bounded by the query text).  Full text is fetched
-    only for the k winners.
+    A chunk's length and its dot product with the query are worked out within
+    its row, so a task holds the words of one chunk and only the two sums are
+    shuffled.  Rows that share a doc_id are parts of one document: the words
+    of their chunks with the same index are counted together, by (doc, chunk,
+    term).  Query weights come from a literal map, bounded by the query text.
+    Full text is fetched only for the k winners.
     """
     spark = documents.sparkSession
     q_rows = term_counts(spark.createDataFrame([(0, query)], "qid int, q string"), "qid", "q").collect()
@@ -98,25 +113,36 @@ def search_documents(documents: DataFrame, query: str, k: int = DEFAULT_N,
     if q_norm == 0:
         return spark.createDataFrame([], "rank int, doc_id bigint, score double, best_chunk int, text string")
     q_map = F.create_map(*[x for r in q_rows for x in (F.lit(r["term"]), F.lit(r["tf"]))])
-    chunks = chunk_text(documents.select("doc_id", "text"), "doc_id", "text", chunk_size)
-    counts = (chunks.select("doc_id", "chunk_index", F.explode(_tokens("chunk_text")).alias("term"))
-                    .groupBy("doc_id", "chunk_index", "term").agg(F.count(F.lit(1)).cast("double").alias("tf")))
-    per_chunk = (counts.groupBy("doc_id", "chunk_index")
-                       .agg(F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("c_norm"),
-                            F.sum(F.col("tf") * F.coalesce(F.element_at(q_map, F.col("term")), F.lit(0.0)))
-                             .alias("dot"))
-                       .filter(F.col("dot") > 0)
-                       .select("doc_id", "chunk_index",
-                               (F.col("dot") / (F.col("c_norm") * F.lit(q_norm))).alias("score")))
+
+    def weight(term: Column) -> Column:
+        return F.coalesce(F.element_at(q_map, term), F.lit(0.0))
+
+    texts = documents.select("doc_id", "text")
+    shared = (texts.groupBy(F.col("doc_id").alias("shared_id")).agg(F.count(F.lit(1)).alias("n"))
+                   .filter("n > 1").select("shared_id"))
+    if shared.limit(MOST_BROADCAST_IDS + 1).count() <= MOST_BROADCAST_IDS:
+        shared = F.broadcast(shared)
+    is_shared = F.col("doc_id").eqNullSafe(F.col("shared_id"))
+
+    alone = chunk_text(texts.join(shared, is_shared, "left_anti"), "doc_id", "text", chunk_size)
+    sums = (alone.select("doc_id", "chunk_index", _tokens("chunk_text").alias("words"))
+                 .select("doc_id", "chunk_index", _sum_of_squares(F.col("words")).alias("squares"),
+                         F.aggregate("words", F.lit(0.0), lambda total, word: total + weight(word)).alias("dot")))
+    together = chunk_text(texts.join(shared, is_shared, "left_semi"), "doc_id", "text", chunk_size)
+    counts = (together.select("doc_id", "chunk_index", F.explode(_tokens("chunk_text")).alias("term"))
+                      .groupBy("doc_id", "chunk_index", "term").agg(F.count(F.lit(1)).cast("double").alias("tf")))
+    shared_sums = counts.groupBy("doc_id", "chunk_index").agg(F.sum(F.col("tf") * F.col("tf")).alias("squares"),
+                                                              F.sum(F.col("tf") * weight(F.col("term"))).alias("dot"))
+    per_chunk = sums.unionByName(shared_sums).select(
+        "doc_id", "chunk_index", F.try_divide(F.col("dot"), F.sqrt("squares") * F.lit(q_norm)).alias("score"))
     per_doc = per_chunk.groupBy("doc_id").agg(
         F.max("score").alias("score"),
-        F.max_by("chunk_index", F.struct(F.col("score"), -F.col("chunk_index"))).cast("int").alias("best_chunk"))
+        F.max_by("chunk_index", F.struct(F.col("score"), -F.col("chunk_index"))).cast("int").alias("best_chunk")
+    ).filter(F.col("score") > 0)
     ranked = rank_by_score(per_doc.orderBy(F.desc("score"), F.asc("doc_id")).limit(k), "doc_id")
-    # Full text only for the k winners: a semi join against a k-row broadcast.
-    texts = (documents.select("doc_id", "text")
-                      .join(F.broadcast(ranked.select("doc_id")), "doc_id", "left_semi")
-                      .dropDuplicates(["doc_id"]))
-    return ranked.join(texts, "doc_id").select("rank", "doc_id", "score", "best_chunk", "text").orderBy("rank")
+    # The k winners are broadcast to the texts.
+    return (texts.join(F.broadcast(ranked), "doc_id").dropDuplicates(["doc_id"])
+                 .select("rank", "doc_id", "score", "best_chunk", "text").orderBy("rank"))
 
 
 def vector_doc_search(spark: SparkSession, base_dir: str, query: str = DEFAULT_DOC_QUERY,

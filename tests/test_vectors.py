@@ -144,3 +144,25 @@ def test_doc_search_matches_brute_force(spark):
     assert np.allclose(got["score"], want_scores)
     texts = dict(d for d in docs if d[1])
     assert [texts[d] for d in got["doc_id"]] == list(got["text"])
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_doc_search_counts_rows_of_one_id_together(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(V, "MOST_BROADCAST_IDS", most_broadcast)
+    # Made-up documents for the test: two rows each of doc 1 and of no id, a blank text and one without words.
+    docs = [(1, "river mill"), (1, "river river nation"), (2, "river mill mill"), (None, "river"), (None, "nation"),
+            (3, ""), (4, "?!"), (5, None), (6, "mill")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = V.search_documents(df, "river nation", k=3).collect()
+    # The rows without an id score 1 together and take the first rank, but have no document to show.
+    assert [(r["rank"], r["doc_id"], r["best_chunk"]) for r in got] == [(2, 1, 0), (3, 2, 0)]
+    assert np.allclose([r["score"] for r in got], [4 / math.sqrt(11 * 2), 1 / math.sqrt(5 * 2)])
+
+
+def test_doc_search_keeps_words_in_their_task(spark):
+    df = spark.createDataFrame([(i, f"the river {i} runs past the mill") for i in range(50)], "doc_id long, text string")
+    found = V.search_documents(df, "river", k=3)
+    assert found.count() == len(found.collect()) == 3
+    final_plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Exchange hashpartitioning(doc_id" in final_plan
+    assert "term#" not in final_plan.replace("lambda", "")
