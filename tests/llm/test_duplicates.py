@@ -141,6 +141,49 @@ def test_strings_of_a_crowded_gram_spread(spark, docs, monkeypatch):
     assert max(strings) < .1 * sum(strings)
 
 
+def test_blocks_keep_to_their_document():
+    draw = np.random.default_rng(8)
+    texts = ["", "a" * 60, "ab" * 10, *("".join(draw.choice(list("abc"), n)) for n in (49, 50, 51, 300)), "", "b" * 50, ""]
+    data, ends = suffix_repeats.flat(texts)
+    grams = suffix_repeats.running_hashes(np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), suffix_repeats.GRAM)
+    want = []
+    for doc, (begin, end) in enumerate(zip([0, *ends.tolist()], ends.tolist())):
+        for start in range(begin, end - 50 + 1):
+            place = min(range(start, start + 50 - suffix_repeats.GRAM + 1), key=lambda i: (int(grams[i]) >> 32, i))
+            if want and want[-1][0] == doc and want[-1][4] == place:
+                want[-1][2] += 1
+            else:
+                want.append([doc, start, start + 1, int(grams[place]), place])
+    found = suffix_repeats.blocks(np.frombuffer(data, np.uint8), ends, 50)
+    assert [list(x) for x in zip(*(f.tolist() for f in found))] == want
+    for texts in ([""], ["short", ""], ["a" * 30, "b" * 30]):
+        data, ends = suffix_repeats.flat(texts)
+        assert [len(x) for x in suffix_repeats.blocks(np.frombuffer(data, np.uint8), ends, 50)] == [0] * 5
+
+
+def test_short_documents_stay_whole(spark):
+    texts = ["", "short", None, "x" * 399, "x" * 399]
+    got = suffix_repeats.drop_repeated_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: (r.n_removed, bytes(r.kept).decode()) for r in got.collect()} == {i: (0, t or "") for i, t in enumerate(texts)}
+
+
+def test_pairs_of_suffixes_need_no_trie(monkeypatch):
+    draw = np.random.default_rng(6)
+    data = bytes(draw.integers(97, 123, 900).astype(np.uint8))
+    data += data[:500] + data[:300]
+    starts, sizes, trie = np.arange(len(data) - 100), [], suffix_repeats.blind_trie
+    monkeypatch.setattr(suffix_repeats, "blind_trie", lambda data, starts, size: sizes.append(len(starts)) or trie(data, starts, size))
+    found = suffix_repeats.repeated_suffixes(data, starts, np.zeros_like(starts), np.zeros(len(starts), bool), 100)
+    times = Counter(data[s:s + 100] for s in starts.tolist())
+    assert found.tolist() == [times[data[s:s + 100]] > 1 for s in starts.tolist()]
+    assert sizes and min(sizes) > 2
+
+
+def test_names_of_blocks_are_worked_out_once(docs):
+    keyed = suffix_repeats.blocks_by_key(docs.selectExpr("doc_id AS id", "coalesce(text, '') AS text", "xxhash64(text) AS mark"))
+    assert keyed._jdf.queryExecution().analyzed().toString().count("MapInArrow") == 1
+
+
 def test_blind_trie_groups_equal_suffixes():
     draw = np.random.default_rng(5)
     data = bytes(draw.integers(97, 99, 3000).astype(np.uint8)) * 2
