op8_near_duplicates: shuffle word numbers instead of words

Symptom: grouping near duplicates shuffles more than the documents take on disk.
Evidence: on 0.51 GB of documents 532 of 569 MB written were 30.9 million rows of fingerprint, flipped bits and common word, though word and bits follow from the fingerprint and the number of the word.
Fix: only fingerprint and word number are shuffled, dealt by the word they stand for; the word and its flipped bits are worked out again on the other side.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 771 -> 700 s, shuffle 0.96 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3655 -> 3547 s, shuffle 9.41 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 60 -> 55 s, peak JVM execution memory of a task 168 -> 302 MB; with hot keys, at 0.6 GB of input CPU 734 -> 728 s, shuffle 0.85 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -81,8 +81,9 @@ def signed(word: int) -> int:
     return word - (1 << BITS) if word >> (BITS - 1) else word
 
 
-def close_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
-    """Links (``a``, ``b``) between distinct fingerprints (``print``) that join all which are close enough."""
+def meeting_words(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+    """Each fingerprint (``print``) with the words of its balls around each two blocks and the bits flipped for them
+    (``flip``), dealt by ``word``. Only fingerprints and the numbers of their words are shuffled."""
     blocks = [list(range(BITS * i // BLOCKS, BITS * (i + 1) // BLOCKS)) for i in range(BLOCKS)]
     parts = []
     for left_out in blocks:
@@ -90,12 +91,17 @@ def close_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
         keep = signed(sum(1 << b for b in bits))
         share = most_bits * (BLOCKS - 1) // BLOCKS
         parts += [(keep, signed(word)) for word in ball(bits, (share + 1) // 2)]
-    part = F.explode(F.array(*[F.struct(F.lit(k).cast("long").alias("keep"), F.lit(w).cast("long").alias("flip"))
-                               for k, w in parts])).alias("part")
-    at = prints.select("print", part).select(
-        "print", "part.flip", F.col("part.keep").bitwiseAND(F.col("print")).bitwiseXOR(F.col("part.flip")).alias("word"))
+    keep, flip = (F.get(F.lit(list(of_parts)).cast("array<long>"), F.col("part")) for of_parts in zip(*parts))
+    word = keep.bitwiseAND(F.col("print")).bitwiseXOR(flip)
+    numbered = prints.select("print", F.explode(F.lit(list(range(len(parts))))).alias("part"))
+    return numbered.repartition(word).select("print", flip.alias("flip"), word.alias("word"))
+
+
+def close_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+    """Links (``a``, ``b``) between distinct fingerprints (``print``) that join all which are close enough."""
     here = Window.partitionBy("word").orderBy("print", "flip")
-    met = cut(at.select("*", F.lag("print").over(here).alias("before"), F.lead("print").over(here).alias("after"))
+    met = cut(meeting_words(prints, most_bits)
+              .select("*", F.lag("print").over(here).alias("before"), F.lead("print").over(here).alias("after"))
               .where("before IS NOT NULL OR after IS NOT NULL").drop("before", "after"))
     met = met.withColumn("others", F.collect_list(F.struct("print", "flip")).over(here.rowsBetween(-COMPARED, -1)))
 

@@ -235,6 +235,24 @@ def test_close_links_in_crowded_places(spark, monkeypatch, compared):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, want.values()))
 
 
+def test_meeting_words_are_worked_out_after_the_shuffle(spark):
+    prints = [0, 1, -1, 1 << 62, -(1 << 63)]
+    dealt = simhash.meeting_words(spark.createDataFrame([(p,) for p in prints], "print long"))
+    blocks = [range(0, 21), range(21, 42), range(42, 64)]
+    want = Counter()
+    for out in blocks:
+        bits = [b for b in range(64) if b not in out]
+        for flip in (0, *(1 << b for b in bits)):
+            want.update((p, simhash.signed(flip), simhash.signed((p & sum(1 << b for b in bits)) ^ flip)) for p in prints)
+    assert Counter(tuple(r) for r in dealt.collect()) == want
+    by_word = dealt.groupBy("word").count()._jdf.queryExecution().executedPlan().toString()
+    assert by_word.count("Exchange") == 1
+    plan = dealt._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "RepartitionByExpression":
+        plan = plan.children().head()
+    assert [plan.output().apply(i).name() for i in range(plan.output().size())] == ["print", "part"]
+
+
 def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (101, 100), (7, 7)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
